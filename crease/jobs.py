@@ -9,6 +9,7 @@ stored).  The functions are thin: the work lives in ``crease.plans``,
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.operators import quality, readouts, scorecards, seasons
 from crease.plans import marts
 from crease.plans.models import ModelGraph
 from crease.sources.raw import read_deliveries_raw, read_matches_raw
@@ -72,3 +73,131 @@ def first_innings_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_runs_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.delivery_runs_above_average(graph(spark, data_dir).context)
+
+
+# ------------------------------------------------------------- cards and tables
+
+def innings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.innings_summary(read_deliveries_raw(spark, data_dir))
+
+
+def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.batting_scorecard(graph(spark, data_dir).stg_deliveries)
+
+
+def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.bowling_scorecard(graph(spark, data_dir).stg_deliveries)
+
+
+def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.batter_vs_bowler(graph(spark, data_dir).stg_deliveries)
+
+
+def phase_run_rates_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.phase_run_rates_by_season(graph(spark, data_dir).context)
+
+
+def toss_trend_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.toss_trend_by_season(graph(spark, data_dir).stg_matches)
+
+
+def team_season_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.team_season_table(graph(spark, data_dir).stg_matches)
+
+
+def player_season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.player_season_batting(graph(spark, data_dir).context)
+
+
+def venue_season_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.venue_season_scoring(graph(spark, data_dir).context)
+
+
+def dismissal_kind_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.dismissal_kind_shares(graph(spark, data_dir).context)
+
+
+def head_to_head_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.head_to_head_results(graph(spark, data_dir).stg_matches)
+
+
+def bowler_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.bowler_season_stats(graph(spark, data_dir).context)
+
+
+def partnership_stands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.partnership_stands(graph(spark, data_dir).context)
+
+
+# ------------------------------------------------------------------- readouts
+
+def top_death_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.top_death_economy(graph(spark, data_dir).death_bowling())
+
+
+def top_pressure_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.top_pressure_index(graph(spark, data_dir).pressure_batting())
+
+
+def top_toss_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.top_toss_dependency(graph(spark, data_dir).venue_bias())
+
+
+def top_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.top_partnerships(graph(spark, data_dir).partnerships())
+
+
+def season_var_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.season_var_leaders(graph(spark, data_dir).var())
+
+
+def toss_decision_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.toss_decision_share(graph(spark, data_dir).stg_matches)
+
+
+def top_partnership_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.top_partnership_players(graph(spark, data_dir).partnerships())
+
+
+def career_var_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.career_var_leaderboard(graph(spark, data_dir).var())
+
+
+# --------------------------------------------------------------------- checks
+
+def check_unique_match_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(graph(spark, data_dir).stg_matches, "match_id")
+
+
+def check_unique_delivery_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(graph(spark, data_dir).stg_deliveries, "delivery_id")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return quality.check_not_null(g.stg_matches, g.stg_deliveries)
+
+
+def check_accepted_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_phase(graph(spark, data_dir).stg_deliveries)
+
+
+def check_orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_orphan_deliveries(
+        read_deliveries_raw(spark, data_dir), read_matches_raw(spark, data_dir)
+    )
+
+
+def check_target_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_target_consistency(
+        graph(spark, data_dir).stg_matches, read_deliveries_raw(spark, data_dir)
+    )
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return quality.run_data_tests(g.stg_matches, g.stg_deliveries)
+
+
+def deliveries_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_rule_violations(read_deliveries_raw(spark, data_dir))
