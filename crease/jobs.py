@@ -9,10 +9,12 @@ stored).  The functions are thin: the work lives in ``crease.plans``,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import quality, readouts, scorecards, seasons
-from crease.plans import marts
+from crease.operators import graph as graph_ops
+from crease.operators import merge, quality, readouts, scorecards, seasons, sketches
+from crease.plans import build, marts
 from crease.plans.models import ModelGraph
 from crease.sources.raw import read_deliveries_raw, read_matches_raw
+from crease.sources.store import run_folder, shared_root
 
 
 def graph(spark: SparkSession, data_dir: str) -> ModelGraph:
@@ -201,3 +203,38 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_rule_violations(read_deliveries_raw(spark, data_dir))
+
+
+# ------------------------------------------------------ stored, approximate, graph
+
+def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.build_all_models(
+        spark,
+        read_matches_raw(spark, data_dir),
+        read_deliveries_raw(spark, data_dir),
+        run_folder(spark, "build_all_models"),
+    )
+
+
+def merge_matches_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_matches_by_id(
+        spark, graph(spark, data_dir).stg_matches, run_folder(spark, "merge_matches_by_id")
+    )
+
+
+def approx_distinct_batters_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_batters_by_season(graph(spark, data_dir).context)
+
+
+def venue_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.venue_score_quantiles(graph(spark, data_dir).context)
+
+
+def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
+    return sketches.approx_heavy_pairs(graph(spark, data_dir).context)
+
+
+def partnership_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
+    return graph_ops.partnership_components(read_deliveries_raw(spark, data_dir))

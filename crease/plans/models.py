@@ -29,6 +29,14 @@ class ModelGraph:
         self._deliveries = None
         self._context = None
 
+    @classmethod
+    def from_staged(cls, stg_matches: DataFrame, stg_deliveries: DataFrame, **params) -> "ModelGraph":
+        """A graph whose staging tables are already built (for example, stored)."""
+        g = cls(None, None, **params)
+        g._matches = stg_matches
+        g._deliveries = stg_deliveries
+        return g
+
     @property
     def stg_matches(self) -> DataFrame:
         if self._matches is None:
