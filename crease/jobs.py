@@ -10,10 +10,12 @@ stored).  The functions are thin: the work lives in ``crease.plans``,
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import graph as graph_ops
-from crease.operators import merge, quality, readouts, scorecards, seasons, sketches
+from crease.operators import feed_reports, merge, quality, readouts, scorecards, seasons, sketches
 from crease.plans import build, marts
 from crease.plans.models import ModelGraph
-from crease.sources.raw import read_deliveries_raw, read_matches_raw
+from crease.streaming import context as stream_ctx
+from crease.streaming import feed
+from crease.sources.raw import read_deliveries_raw, read_delivery_feed, read_matches_raw
 from crease.sources.store import run_folder, shared_root
 
 
@@ -238,3 +240,58 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def partnership_components(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     return graph_ops.partnership_components(read_deliveries_raw(spark, data_dir))
+
+
+# ----------------------------------------------------------------- live feed
+
+def _feed_file(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/delivery_feed.parquet"
+
+
+def _stream_dirs(spark: SparkSession, job: str):
+    run = run_folder(spark, job)
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "feed_dedupe")
+    return feed.dedupe_feed(spark, _feed_file(data_dir), out, ck)
+
+
+def live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "live_scoreboard")
+    return feed.live_scoreboard(spark, _feed_file(data_dir), out, ck)
+
+
+def live_innings_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "live_innings_state")
+    return feed.live_innings_state(spark, _feed_file(data_dir), out, ck)
+
+
+def live_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "live_pressure_alerts")
+    return feed.live_pressure_alerts(spark, _feed_file(data_dir), graph(spark, data_dir).stg_matches, out, ck)
+
+
+def feed_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "feed_event_windows")
+    return feed.feed_event_windows(spark, _feed_file(data_dir), out, ck)
+
+
+def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_reports.feed_lateness_report(read_delivery_feed(spark, data_dir))
+
+
+def feed_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_reports.feed_archive_reconcile(read_delivery_feed(spark, data_dir), read_deliveries_raw(spark, data_dir))
+
+
+def streaming_context_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "streaming_context_append")
+    return stream_ctx.stream_context(
+        spark,
+        f"{data_dir.rstrip('/')}/deliveries_raw.parquet",
+        read_matches_raw(spark, data_dir),
+        f"{run}/tables",
+        f"{run}/checkpoint",
+    )

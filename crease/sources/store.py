@@ -122,3 +122,77 @@ class VersionedTables:
     def has(self, name: str, version: str = None) -> bool:
         version = version or self.latest()
         return version is not None and self.fs.exists(self.table_path(version, name))
+
+
+class KeyedLog:
+    """An append-only log of keyed row sets written batch by batch.
+
+    Every batch writes a new attempt folder and commits it; a replayed batch
+    (after a restart) commits a newer attempt of the same batch, and readers
+    take the newest committed attempt of each batch.  The live table holds,
+    for every key, the rows of the newest batch that wrote that key, so a
+    batch can replace all rows of a key (an innings, a window) at once.
+    """
+
+    BATCH_COL = "_batch"
+
+    def __init__(self, spark: SparkSession, root: str, key, schema=None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+        self.fs = _FS(spark, self.root)
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        from pyspark.sql import functions as F
+
+        version = new_version()
+        folder = f"{self.root}/batch={batch_id:012d}/v={version}"
+        df.select(*df.columns, F.lit(batch_id).cast("long").alias(self.BATCH_COL)).write.mode(
+            "errorifexists"
+        ).parquet(f"{folder}/rows")
+        self.fs.touch(f"{folder}/{COMMIT_MARKER}", version)
+
+    def committed(self, before: int = None):
+        """[(batch_id, rows path)] of the newest committed attempt of each batch."""
+        out = []
+        for name in sorted(self.fs.list_dirs(self.root)):
+            if not name.startswith("batch="):
+                continue
+            batch_id = int(name.split("=", 1)[1])
+            if before is not None and batch_id >= before:
+                continue
+            attempts = sorted(
+                v for v in self.fs.list_dirs(f"{self.root}/{name}")
+                if v.startswith("v=") and self.fs.exists(f"{self.root}/{name}/{v}/{COMMIT_MARKER}")
+            )
+            if attempts:
+                out.append((batch_id, f"{self.root}/{name}/{attempts[-1]}/rows"))
+        return out
+
+    def rows(self, before: int = None):
+        """Every committed row (with its batch number), or None when nothing is committed."""
+        paths = [p for _, p in self.committed(before)]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if self.schema is not None:
+            from pyspark.sql.types import LongType, StructField, StructType
+
+            reader = reader.schema(StructType(list(self.schema.fields) + [StructField(self.BATCH_COL, LongType())]))
+        return reader.parquet(*paths)
+
+    def current(self, before: int = None):
+        """The live table: for each key, the rows of the newest batch that wrote it."""
+        from pyspark.sql import functions as F
+
+        rows = self.rows(before)
+        if rows is None:
+            return None
+        newest = rows.groupBy(*self.key).agg(F.max(self.BATCH_COL).alias("_newest"))
+        newest = newest.select(*[F.col(k).alias(f"_k_{k}") for k in self.key], "_newest")
+        cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in self.key] + [
+            F.col(self.BATCH_COL) == F.col("_newest")
+        ]
+        cols = [c for c in rows.columns if c != self.BATCH_COL]
+        return rows.join(newest, cond, "left_semi").select(*cols)
