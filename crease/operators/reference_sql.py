@@ -296,3 +296,50 @@ WITH r AS (
 )
 SELECT * EXCLUDE (rules, rule), rule FROM (SELECT *, unnest(rules) AS rule FROM r) WHERE rule IS NOT NULL
 """
+
+FEED_LATENESS_REPORT_SQL = """
+SELECT match_id, CAST(COUNT(*) AS BIGINT) AS messages,
+       CAST(COUNT(DISTINCT (inning, "over", ball)) AS BIGINT) AS balls,
+       CAST(COUNT(*) - COUNT(DISTINCT (inning, "over", ball)) AS BIGINT) AS resent,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 600000000) AS BIGINT) AS late,
+       MAX(epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS max_delay_seconds
+FROM delivery_feed GROUP BY match_id
+"""
+
+FEED_ARCHIVE_RECONCILE_SQL = """
+WITH f AS (
+  SELECT * FROM delivery_feed
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY match_id, inning, "over", ball ORDER BY feed_id) = 1
+),
+a AS (
+  SELECT DISTINCT match_id, inning, "over", ball, batting_team, bowling_team, batter, bowler, non_striker,
+         batsman_runs, extra_runs, total_runs, extras_type, is_wicket, player_dismissed, dismissal_kind, fielder
+  FROM deliveries_raw
+  WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" IS NOT NULL AND ball IS NOT NULL
+    AND match_id IN (SELECT match_id FROM delivery_feed)
+),
+j AS (
+  SELECT COALESCE(f.match_id, a.match_id) AS match_id, COALESCE(f.inning, a.inning) AS inning,
+         COALESCE(f."over", a."over") AS "over", COALESCE(f.ball, a.ball) AS ball,
+         f.match_id IS NOT NULL AS in_feed, a.match_id IS NOT NULL AS in_archive,
+         NOT (f.batting_team IS NOT DISTINCT FROM a.batting_team AND f.bowling_team IS NOT DISTINCT FROM a.bowling_team
+          AND f.batter IS NOT DISTINCT FROM a.batter AND f.bowler IS NOT DISTINCT FROM a.bowler
+          AND f.non_striker IS NOT DISTINCT FROM a.non_striker AND f.batsman_runs IS NOT DISTINCT FROM a.batsman_runs
+          AND f.extra_runs IS NOT DISTINCT FROM a.extra_runs AND f.total_runs IS NOT DISTINCT FROM a.total_runs
+          AND f.extras_type IS NOT DISTINCT FROM a.extras_type AND f.is_wicket IS NOT DISTINCT FROM a.is_wicket
+          AND f.player_dismissed IS NOT DISTINCT FROM a.player_dismissed
+          AND f.dismissal_kind IS NOT DISTINCT FROM a.dismissal_kind AND f.fielder IS NOT DISTINCT FROM a.fielder) AS differs
+  FROM f FULL OUTER JOIN a
+    ON f.match_id = a.match_id AND f.inning = a.inning AND f."over" = a."over" AND f.ball = a.ball
+),
+k AS (
+  SELECT match_id, inning, "over", ball, bool_or(in_feed) AS in_feed,
+         COUNT(*) FILTER (WHERE in_archive) AS archive_rows,
+         bool_or(in_feed AND in_archive AND differs) AS differs
+  FROM j GROUP BY ALL
+)
+SELECT match_id, inning, "over", ball,
+       CASE WHEN archive_rows = 0 THEN 'feed_only' WHEN NOT in_feed THEN 'archive_only' ELSE 'different' END AS status,
+       CAST(archive_rows AS BIGINT) AS archive_rows
+FROM k WHERE archive_rows = 0 OR NOT in_feed OR differs
+"""

@@ -14,7 +14,10 @@ def _norm(v):
             return None
         return v
     if isinstance(v, (pd.Timestamp, datetime.date, datetime.datetime)):
-        return str(pd.Timestamp(v))
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return str(t)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

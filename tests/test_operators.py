@@ -37,6 +37,8 @@ CASES = [
     ("check_target_consistency", ref.CHECK_TARGET_CONSISTENCY_SQL),
     ("run_data_tests", ref.RUN_DATA_TESTS_SQL),
     ("deliveries_rule_violations", ref.DELIVERIES_RULE_VIOLATIONS_SQL),
+    ("feed_lateness_report", ref.FEED_LATENESS_REPORT_SQL),
+    ("feed_archive_reconcile", ref.FEED_ARCHIVE_RECONCILE_SQL),
 ]
 
 
