@@ -10,7 +10,7 @@ stored).  The functions are thin: the work lives in ``crease.plans``,
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import graph as graph_ops
-from crease.operators import feed_reports, merge, quality, readouts, scorecards, seasons, sketches
+from crease.operators import feed_reports, learning, merge, quality, ratings, readouts, scorecards, seasons, sketches
 from crease.plans import build, marts
 from crease.plans.models import ModelGraph
 from crease.streaming import context as stream_ctx
@@ -295,3 +295,24 @@ def streaming_context_append(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/tables",
         f"{run}/checkpoint",
     )
+
+
+# ------------------------------------------------------------------- learning
+
+def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.chase_win_probability(graph(spark, data_dir).context, run_folder(spark, "chase_win_probability"))
+
+
+def innings_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.innings_total_forecast(graph(spark, data_dir).context, run_folder(spark, "innings_total_forecast"))
+
+
+def opponent_adjusted_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
+    return ratings.opponent_adjusted_var(graph(spark, data_dir).context)
+
+
+def player_rating_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
+    g = graph(spark, data_dir)
+    return ratings.player_rating_elo(g.context, g.stg_matches)
