@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.cricket import count_if, ordered_pair
 from crease.functions.ranking import with_rank
+from crease.sources.store import materialize
 from crease.functions.rounding import (
     decimal_round,
     ratio_round,
@@ -68,7 +69,7 @@ DEATH_BOWLING_COLUMNS = [
 
 def death_bowling(ctx: DataFrame, min_balls: int = 300) -> DataFrame:
     """Death-over bowling leaderboard ranked by economy (ascending)."""
-    stats = death_bowler_stats(ctx, min_balls)
+    stats = materialize(death_bowler_stats(ctx, min_balls))
     ranked = with_rank(stats, "economy_rate", "economy_rank")
     return ranked.select(*DEATH_BOWLING_COLUMNS).orderBy(
         F.col("economy_rank").asc(), F.col("bowler").asc_nulls_first()
@@ -77,7 +78,7 @@ def death_bowling(ctx: DataFrame, min_balls: int = 300) -> DataFrame:
 
 def bowler_secondary_ranks(ctx: DataFrame, min_balls: int = 300) -> DataFrame:
     """Rank of each qualifying death bowler by dot-ball share and by wickets per over."""
-    stats = death_bowler_stats(ctx, min_balls).select("bowler", "dot_ball_pct", "wickets_per_over")
+    stats = materialize(death_bowler_stats(ctx, min_balls).select("bowler", "dot_ball_pct", "wickets_per_over"))
     ranked = with_rank(stats, "dot_ball_pct", "dot_ball_rank", descending=True)
     ranked = with_rank(ranked, "wickets_per_over", "wicket_rank", descending=True)
     return ranked.select("bowler", "dot_ball_pct", "wickets_per_over", "dot_ball_rank", "wicket_rank")
@@ -149,7 +150,7 @@ def pressure_batting(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
         ratio_round(F.col("_psr_u"), F.col("_nsr_u"), 2).alias("pressure_index"),
         ratio_round(F.col("_p_dots") * 100, F.col("pressure_balls"), 1).alias("pressure_dot_pct"),
     )
-    ranked = with_rank(out, "pressure_index", "pressure_rank", descending=True, nulls_last=True)
+    ranked = with_rank(materialize(out), "pressure_index", "pressure_rank", descending=True, nulls_last=True)
     return ranked.select(*PRESSURE_BATTING_COLUMNS).orderBy(
         F.col("pressure_index").desc_nulls_last(), F.col("batter").asc()
     )
@@ -207,7 +208,7 @@ def venue_bias(matches: DataFrame, ctx: DataFrame, min_matches: int = 10) -> Dat
         .otherwise("Neutral")
         .alias("ground_type"),
     )
-    ranked = with_rank(out, "toss_win_pct", "toss_impact_rank", descending=True)
+    ranked = with_rank(materialize(out), "toss_win_pct", "toss_impact_rank", descending=True)
     return ranked.select(*VENUE_BIAS_COLUMNS).orderBy(
         F.col("toss_win_pct").desc(), F.col("venue").asc_nulls_first()
     )
@@ -261,7 +262,7 @@ def partnership_stats(ctx: DataFrame, min_matches: int = 10) -> DataFrame:
 
 def partnerships(ctx: DataFrame, min_matches: int = 10) -> DataFrame:
     """Lifetime record of each order-free batting pair with enough matches together."""
-    stats = partnership_stats(ctx, min_matches)
+    stats = materialize(partnership_stats(ctx, min_matches))
     ranked = with_rank(stats, "runs_together", "runs_rank", descending=True)
     ranked = with_rank(ranked, "partnership_sr", "sr_rank", descending=True)
     return ranked.select(*PARTNERSHIP_COLUMNS).orderBy(
@@ -311,47 +312,41 @@ def delivery_runs_above_average(ctx: DataFrame) -> DataFrame:
 def season_var(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
     """Per (batter, season) with enough balls: summed residuals, balls, runs, matches.
 
-    The rows are first reduced to (batter, season, match, situation) counts.
-    Baselines come from that reduced table, and each residual sum is taken
-    exactly as sum over situations of R - c * S / N in decimal arithmetic,
-    so the rounded VAR does not depend on partitioning or summation order.
+    The rows are first reduced to (batter, season, match, situation) cells.
+    Baselines come from the cells, and each residual sum is taken exactly as
+    the sum over cells of r - c * S / N in decimal arithmetic, so the rounded
+    VAR does not depend on partitioning or summation order.  Both branches
+    read the same cell aggregate, whose shuffle Spark reuses.
     """
     rows = _situated(ctx)
     cells = rows.groupBy("batter", "season", "match_id", *SITUATION).agg(
         F.count(F.lit(1)).alias("c"),
+        F.count("batsman_runs").alias("k"),
         F.sum("batsman_runs").alias("r"),
     )
+    # Mean runs off the bat per situation over the balls where they are known.
     base = cells.groupBy(*SITUATION).agg(
-        F.sum("c").alias("N"),
+        F.sum("k").alias("N"),
         F.sum("r").alias("S"),
     )
-    per_sit = cells.groupBy("batter", "season", *SITUATION).agg(
-        F.sum("c").alias("c"),
-        F.sum("r").alias("r"),
-        F.count(F.lit(1)).alias("_cells"),
-    )
-    joined = per_sit.join(base, on=SITUATION, how="inner")
+    joined = cells.join(base, on=SITUATION, how="inner")
     dec = "decimal(20,0)"
-    expected = (F.col("c") * F.col("S")).cast(dec) / F.col("N").cast(dec)
+    expected = (F.col("k") * F.col("S")).cast(dec) / F.col("N").cast(dec)
     term = F.col("r").cast(dec) - expected
     per_season = joined.groupBy("batter", "season").agg(
         F.sum(term).alias("_var_exact"),
         F.sum("c").alias("balls_faced"),
+        F.sum("k").alias("_known"),
         F.sum("r").alias("actual_runs"),
+        F.count_distinct("match_id").alias("matches"),
     ).filter(F.col("balls_faced") >= min_balls)
-    matches = cells.groupBy("batter", "season").agg(F.count_distinct("match_id").alias("matches"))
-    out = per_season.join(
-        matches,
-        [per_season["batter"].eqNullSafe(matches["batter"]), per_season["season"].eqNullSafe(matches["season"])],
-        "inner",
-    ).select(
-        per_season["batter"], per_season["season"],
+    return per_season.select(
+        "batter", "season",
         decimal_round(F.col("_var_exact"), 1).alias("var_runs"),
         "balls_faced", "actual_runs",
-        ratio_round(F.col("actual_runs") * 100, F.col("balls_faced"), 1).alias("strike_rate"),
+        ratio_round(F.col("actual_runs") * 100, F.col("_known"), 1).alias("strike_rate"),
         "matches",
     )
-    return out
 
 
 VAR_COLUMNS = [
@@ -363,7 +358,7 @@ VAR_COLUMNS = [
 
 def value_above_replacement(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
     """Season and career VAR of every batter with a qualifying season."""
-    seasons = season_var(ctx, min_balls).filter(F.col("batter").isNotNull())
+    seasons = materialize(season_var(ctx, min_balls).filter(F.col("batter").isNotNull()))
     career = seasons.groupBy("batter").agg(
         F.sum(F.col("var_runs").cast("decimal(20,1)")).alias("_cv"),
         F.sum("balls_faced").alias("career_balls"),

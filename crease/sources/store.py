@@ -196,3 +196,13 @@ class KeyedLog:
         ]
         cols = [c for c in rows.columns if c != self.BATCH_COL]
         return rows.join(newest, cond, "left_semi").select(*cols)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used on small aggregates that a plan reads more than once (ranks join a
+    table to its own histogram), so the expensive upstream runs once.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
