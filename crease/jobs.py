@@ -316,3 +316,13 @@ def player_rating_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     g = graph(spark, data_dir)
     return ratings.player_rating_elo(g.context, g.stg_matches)
+
+
+# ------------------------------------------------------------ further tables
+
+def bowler_vs_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.bowler_vs_team(graph(spark, data_dir).context)
+
+
+def chase_outcome_by_target_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.chase_outcome_by_target_band(graph(spark, data_dir).stg_matches)

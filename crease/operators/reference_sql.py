@@ -343,3 +343,25 @@ SELECT match_id, inning, "over", ball,
        CAST(archive_rows AS BIGINT) AS archive_rows
 FROM k WHERE archive_rows = 0 OR NOT in_feed OR differs
 """
+
+BOWLER_VS_TEAM_SQL = with_models(f"""
+SELECT bowler, batting_team, season, CAST(COUNT(*) AS BIGINT) AS balls,
+       CAST(COUNT(*) FILTER (WHERE {_LEGAL}) AS BIGINT) AS legal_balls,
+       CAST(SUM(total_runs) AS BIGINT) AS runs_conceded, CAST(SUM(is_wicket) AS BIGINT) AS wickets,
+       {rr("SUM(total_runs) * 6", f"COUNT(*) FILTER (WHERE {_LEGAL})", 2)} AS economy,
+       {rr(f"COUNT(*) FILTER (WHERE {_LEGAL})", "SUM(is_wicket)", 1)} AS balls_per_wicket
+FROM int_match_context GROUP BY bowler, batting_team, season
+""")
+
+CHASE_OUTCOME_BY_TARGET_BAND_SQL = with_models(f""",
+c AS (
+  SELECT venue, CAST(floor(target_runs / 20) * 20 AS BIGINT) AS target_band,
+         winner = CASE WHEN batting_first_team = team1 THEN team2 ELSE team1 END AS chase_won
+  FROM (SELECT DISTINCT * FROM stg_matches)
+  WHERE target_runs IS NOT NULL AND winner IS NOT NULL AND winner <> 'NA' AND batting_first_team IS NOT NULL
+)
+SELECT venue, target_band, CAST(COUNT(*) AS BIGINT) AS chases,
+       CAST(COUNT(*) FILTER (WHERE chase_won) AS BIGINT) AS chase_wins,
+       {rr("COUNT(*) FILTER (WHERE chase_won) * 100", "COUNT(*)", 1)} AS chase_win_pct
+FROM c GROUP BY venue, target_band
+""")

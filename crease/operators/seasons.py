@@ -168,3 +168,40 @@ def partnership_stands(ctx: DataFrame) -> DataFrame:
         "match_id", "inning", "stand", a.alias("player_a"), b.alias("player_b"), "runs", "balls",
         F.coalesce(F.col("_last_wicket") == 1, F.lit(False)).alias("ended_by_wicket"),
     )
+
+
+def bowler_vs_team(ctx: DataFrame) -> DataFrame:
+    """Each bowler against each batting side per season: balls, runs, wickets, economy, strike rate."""
+    agg = ctx.groupBy("bowler", "batting_team", "season").agg(
+        F.count(F.lit(1)).alias("balls"),
+        count_if(is_legal_ball(F.col("extras_type"))).alias("legal_balls"),
+        F.sum("total_runs").alias("runs_conceded"),
+        F.sum("is_wicket").alias("wickets"),
+    )
+    return agg.select(
+        "bowler", "batting_team", "season", "balls", "legal_balls", "runs_conceded", "wickets",
+        ratio_round(F.col("runs_conceded") * 6, F.col("legal_balls"), 2).alias("economy"),
+        ratio_round(F.col("legal_balls"), F.col("wickets"), 1).alias("balls_per_wicket"),
+    )
+
+
+def chase_outcome_by_target_band(matches: DataFrame, band: int = 20) -> DataFrame:
+    """Win rate of chasing sides by venue and target band over distinct decided chases."""
+    chases = matches.distinct().filter(
+        F.col("target_runs").isNotNull() & F.col("winner").isNotNull() & (F.col("winner") != "NA")
+        & F.col("batting_first_team").isNotNull()
+    )
+    chasing = F.when(F.col("batting_first_team") == F.col("team1"), F.col("team2")).otherwise(F.col("team1"))
+    rows = chases.select(
+        "venue",
+        (F.floor(F.col("target_runs") / band) * band).cast("long").alias("target_band"),
+        (F.col("winner") == chasing).alias("chase_won"),
+    )
+    agg = rows.groupBy("venue", "target_band").agg(
+        F.count(F.lit(1)).alias("chases"),
+        count_if(F.col("chase_won")).alias("chase_wins"),
+    )
+    return agg.select(
+        "venue", "target_band", "chases", "chase_wins",
+        ratio_round(F.col("chase_wins") * 100, F.col("chases"), 1).alias("chase_win_pct"),
+    )

@@ -39,6 +39,8 @@ CASES = [
     ("deliveries_rule_violations", ref.DELIVERIES_RULE_VIOLATIONS_SQL),
     ("feed_lateness_report", ref.FEED_LATENESS_REPORT_SQL),
     ("feed_archive_reconcile", ref.FEED_ARCHIVE_RECONCILE_SQL),
+    ("bowler_vs_team", ref.BOWLER_VS_TEAM_SQL),
+    ("chase_outcome_by_target_band", ref.CHASE_OUTCOME_BY_TARGET_BAND_SQL),
 ]
 
 
