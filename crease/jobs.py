@@ -326,3 +326,31 @@ def bowler_vs_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chase_outcome_by_target_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.chase_outcome_by_target_band(graph(spark, data_dir).stg_matches)
+
+
+# ------------------------------------------------- mart steps before ranking
+
+def bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = marts.death_bowler_stats(graph(spark, data_dir).context)
+    return stats.select(
+        "bowler", "balls_bowled", "overs_bowled", "runs_conceded", "economy_rate", "wickets",
+        "wickets_per_over", "dot_ball_pct", "boundary_pct", "matches", "seasons_played",
+    )
+
+
+def venue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return marts.venue_stats(g.stg_matches, g.context)
+
+
+def partnership_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.partnership_stats(graph(spark, data_dir).context)
+
+
+def season_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.season_var(graph(spark, data_dir).context)
+
+
+def career_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    seasons = marts.season_var(graph(spark, data_dir).context).filter("batter IS NOT NULL")
+    return marts.career_var(seasons)

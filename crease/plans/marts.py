@@ -174,8 +174,8 @@ VENUE_BIAS_COLUMNS = [
 ]
 
 
-def venue_bias(matches: DataFrame, ctx: DataFrame, min_matches: int = 10) -> DataFrame:
-    """Toss and bat-first advantage per venue over decided matches.
+def venue_stats(matches: DataFrame, ctx: DataFrame, min_matches: int = 10) -> DataFrame:
+    """Per venue with enough decided matches: counts, rates, ground label (no rank).
 
     Innings totals are reduced to one row per match before the join.
     """
@@ -208,6 +208,12 @@ def venue_bias(matches: DataFrame, ctx: DataFrame, min_matches: int = 10) -> Dat
         .otherwise("Neutral")
         .alias("ground_type"),
     )
+    return out
+
+
+def venue_bias(matches: DataFrame, ctx: DataFrame, min_matches: int = 10) -> DataFrame:
+    """Toss and bat-first advantage per venue over decided matches, ranked by toss win share."""
+    out = venue_stats(matches, ctx, min_matches)
     ranked = with_rank(materialize(out), "toss_win_pct", "toss_impact_rank", descending=True)
     return ranked.select(*VENUE_BIAS_COLUMNS).orderBy(
         F.col("toss_win_pct").desc(), F.col("venue").asc_nulls_first()
@@ -356,10 +362,9 @@ VAR_COLUMNS = [
 ]
 
 
-def value_above_replacement(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
-    """Season and career VAR of every batter with a qualifying season."""
-    seasons = materialize(season_var(ctx, min_balls).filter(F.col("batter").isNotNull()))
-    career = seasons.groupBy("batter").agg(
+def career_var(seasons: DataFrame) -> DataFrame:
+    """Career totals per batter over its qualifying seasons (already-rounded VAR summed)."""
+    return seasons.groupBy("batter").agg(
         F.sum(F.col("var_runs").cast("decimal(20,1)")).alias("_cv"),
         F.sum("balls_faced").alias("career_balls"),
         F.sum("actual_runs").alias("career_runs"),
@@ -369,6 +374,12 @@ def value_above_replacement(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
         decimal_round(F.col("_cv"), 1).alias("career_var"),
         "career_balls", "career_runs", "seasons_played",
     )
+
+
+def value_above_replacement(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
+    """Season and career VAR of every batter with a qualifying season."""
+    seasons = materialize(season_var(ctx, min_balls).filter(F.col("batter").isNotNull()))
+    career = career_var(seasons)
     joined = seasons.join(career, on="batter", how="inner")
     ranked = with_rank(joined, "var_runs", "season_var_rank", descending=True, partition_by=["season"])
     ranked = with_rank(ranked, "career_var", "career_var_rank", descending=True)

@@ -60,6 +60,12 @@ class ModelGraph:
     def share_context(self, stored: DataFrame) -> None:
         self._context = stored
 
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the staging and context tables to SQL as temporary views."""
+        self.stg_matches.createOrReplaceTempView(f"{prefix}stg_matches")
+        self.stg_deliveries.createOrReplaceTempView(f"{prefix}stg_deliveries")
+        self.context.createOrReplaceTempView(f"{prefix}int_match_context")
+
     def death_bowling(self, min_balls: int = 300) -> DataFrame:
         return marts.death_bowling(self.context, min_balls)
 

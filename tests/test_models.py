@@ -21,6 +21,11 @@ CASES = [
     ("situation_baselines", ref.SITUATION_BASELINES_SQL),
     ("first_innings_scores", ref.FIRST_INNINGS_SCORES_SQL),
     ("delivery_runs_above_average", ref.DELIVERY_RUNS_ABOVE_AVERAGE_SQL),
+    ("bowler_stats", ref.BOWLER_STATS_SQL),
+    ("venue_stats", ref.VENUE_STATS_SQL),
+    ("partnership_stats", ref.PARTNERSHIP_STATS_SQL),
+    ("season_var", ref.SEASON_VAR_SQL),
+    ("career_var", ref.CAREER_VAR_SQL),
 ]
 
 
