@@ -56,9 +56,15 @@ def with_innings_state(
     joined: DataFrame,
     innings_balls: int = 120,
     pressure_rate: int = 10,
+    order=None,
 ) -> DataFrame:
-    """Running score, wickets, position, chase requirement and pressure per row."""
-    w = innings_window()
+    """Running score, wickets, position, chase requirement and pressure per row.
+
+    ``order`` replaces the leading (over_num, ball) of the innings order, for
+    example ("ball", "over_num") to order by the ball number first.
+    """
+    keys = INNINGS_ORDER if order is None else list(order) + [c for c in INNINGS_ORDER if c not in order]
+    w = innings_window(order=keys)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = joined.select(
         *STG_DELIVERIES_COLUMNS,
@@ -102,6 +108,7 @@ def build_context(
     matches: DataFrame,
     innings_balls: int = 120,
     pressure_rate: int = 10,
+    order=None,
 ) -> DataFrame:
     """The context table from staged deliveries and staged matches."""
-    return with_innings_state(join_match_attributes(deliveries, matches), innings_balls, pressure_rate)
+    return with_innings_state(join_match_attributes(deliveries, matches), innings_balls, pressure_rate, order)

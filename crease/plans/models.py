@@ -20,11 +20,12 @@ class ModelGraph:
     """
 
     def __init__(self, matches_raw: DataFrame, deliveries_raw: DataFrame,
-                 innings_balls: int = 120, pressure_rate: int = 10):
+                 innings_balls: int = 120, pressure_rate: int = 10, innings_order=None):
         self.matches_raw = matches_raw
         self.deliveries_raw = deliveries_raw
         self.innings_balls = innings_balls
         self.pressure_rate = pressure_rate
+        self.innings_order = innings_order
         self._matches = None
         self._deliveries = None
         self._context = None
@@ -53,7 +54,8 @@ class ModelGraph:
     def context(self) -> DataFrame:
         if self._context is None:
             self._context = build_context(
-                self.stg_deliveries, self.stg_matches, self.innings_balls, self.pressure_rate
+                self.stg_deliveries, self.stg_matches, self.innings_balls, self.pressure_rate,
+                self.innings_order,
             )
         return self._context
 

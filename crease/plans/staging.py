@@ -32,11 +32,16 @@ def season_year(label) -> "F.Column":
     ('2007/08' is 2008); anything else is read as an integer, and an
     unparsable label fails the job (ANSI cast).
     """
-    return (
+    parsed = (
         F.when(label == "2020/21", F.lit(2020).cast("long"))
-        .when(label.contains("/"), F.concat(F.lit("20"), F.substring(label, 6, 2)).cast("long"))
-        .otherwise(label.cast("long"))
+        .when(label.contains("/"), F.concat(F.lit("20"), F.substring(label, 6, 2)).try_cast("long"))
+        .otherwise(label.try_cast("long"))
     )
+    # Fail loudly whatever the session's ANSI setting: a bad label is a broken load.
+    return F.when(
+        label.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("unparsable season label: "), label)).cast("long"),
+    ).otherwise(parsed)
 
 
 def stage_matches(matches_raw: DataFrame) -> DataFrame:

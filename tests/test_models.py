@@ -39,3 +39,32 @@ def test_model_matches_reference_on_odd_rows(spark, odd_dir, name, sql):
 def test_mart_matches_reference_at_sf001(spark, sf01, name, sql):
     df = getattr(jobs, name)(spark, sf01)
     assert_same_rows(df, duck(sf01), sql)
+
+
+def test_unparsable_season_fails_the_job(spark):
+    from pyspark.sql import functions as F
+
+    from crease.plans.staging import season_year
+
+    # Made-up labels: two good ones and one broken.
+    df = spark.createDataFrame([("2007/08",), ("2019",), ("2020/21",), (None,)], "season string")
+    got = [r.y for r in df.select(season_year(F.col("season")).alias("y")).collect()]
+    assert got == [2008, 2019, 2020, None]
+    bad = spark.createDataFrame([("20x9",)], "season string")
+    try:
+        bad.select(season_year(F.col("season"))).collect()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+
+
+def test_ball_first_order_is_available(spark, sf001):
+    from crease.plans.models import ModelGraph
+    from crease.sources.raw import read_deliveries_raw, read_matches_raw
+
+    g = ModelGraph(read_matches_raw(spark, sf001), read_deliveries_raw(spark, sf001), innings_order=("ball", "over_num"))
+    default = jobs.int_match_context(spark, sf001)
+    assert g.context.count() == default.count()
+    last = g.context.groupBy("match_id", "inning").agg({"ball_number": "max"}).count()
+    assert last == default.select("match_id", "inning").distinct().count()
