@@ -103,12 +103,107 @@ def add_chase_state(staged: DataFrame, innings_balls: int = 120, pressure_rate:
     )
 
 
+# A real innings has a few hundred deliveries; an innings group beyond this
+# many joined rows is a data fault (a hot null key, a match id repeated many
+# times) and is computed over by over instead of in one task.
+HOT_INNINGS_ROWS = 100_000
+
+
+def largest_innings(deliveries: DataFrame, matches: DataFrame) -> int:
+    """Rows of the largest innings group after the match join (copies included).
+
+    Two narrow aggregates (a key scan of each table) and one number to the driver.
+    """
+    per_innings = deliveries.groupBy("match_id", "inning").agg(F.count(F.lit(1)).alias("n"))
+    copies = matches.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("k")
+    )
+    sized = per_innings.join(copies, "match_id", "left").select(
+        (F.col("n") * F.coalesce(F.col("k"), F.lit(1))).alias("rows")
+    )
+    return sized.agg(F.max("rows")).first()[0] or 0
+
+
 def build_context(
     deliveries: DataFrame,
     matches: DataFrame,
     innings_balls: int = 120,
     pressure_rate: int = 10,
     order=None,
+    hot_innings_rows: int = HOT_INNINGS_ROWS,
+) -> DataFrame:
+    """The context table from staged deliveries and staged matches.
+
+    One window per innings when every innings group is of real size; the
+    over-by-over plan when some group exceeds ``hot_innings_rows`` (checked
+    first with a cheap key scan; pass None to skip the check).
+    """
+    joined = join_match_attributes(deliveries, matches)
+    if order is None and hot_innings_rows is not None:
+        if largest_innings(deliveries, matches) > hot_innings_rows:
+            return with_innings_state_by_over(joined, innings_balls, pressure_rate)
+    return with_innings_state(joined, innings_balls, pressure_rate, order)
+
+
+def with_innings_state_by_over(
+    joined: DataFrame,
+    innings_balls: int = 120,
+    pressure_rate: int = 10,
 ) -> DataFrame:
-    """The context table from staged deliveries and staged matches."""
-    return with_innings_state(join_match_attributes(deliveries, matches), innings_balls, pressure_rate, order)
+    """The same running state, computed so that no innings needs a single task.
+
+    Identical rows are first counted (partial aggregation collapses copies
+    before any shuffle), running totals are taken within each over, and each
+    over is offset by the totals of the innings' earlier overs (a small
+    table).  Copies are then expanded with their positions.  A hot innings,
+    such as many rows sharing a null match_id or a match id repeated many
+    times in the match table, is spread over its overs and compressed by its
+    copies instead of being sorted in one task.
+    """
+    cols = STG_DELIVERIES_COLUMNS + MATCH_ATTRIBUTES
+    distinct_rows = joined.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
+    runs = F.col("total_runs")
+    wk = F.col("is_wicket")
+    m = F.col("_mult")
+    weighted = distinct_rows.select(
+        *cols, "_mult",
+        (F.coalesce(runs, F.lit(0)) * m).alias("_r"),
+        F.when(runs.isNotNull(), m).otherwise(F.lit(0)).alias("_rn"),
+        (F.coalesce(wk, F.lit(0)) * m).alias("_w"),
+        F.when(wk.isNotNull(), m).otherwise(F.lit(0)).alias("_wn"),
+    )
+    over_key = INNINGS_KEY + ["over_num"]
+    in_over = Window.partitionBy(*over_key).orderBy(
+        *[F.col(c).asc_nulls_first() for c in INNINGS_ORDER[1:]]
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    within = weighted.select(
+        "*",
+        *[F.coalesce(F.sum(c).over(in_over), F.lit(0)).alias(f"{c}_in") for c in ("_r", "_rn", "_w", "_wn", "_mult")],
+    )
+    overs = weighted.groupBy(*over_key).agg(
+        *[F.sum(c).alias(f"{c}_o") for c in ("_r", "_rn", "_w", "_wn", "_mult")]
+    )
+    earlier = Window.partitionBy(*INNINGS_KEY).orderBy(F.col("over_num").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = overs.select(
+        *[F.col(k).alias(f"_k_{k}") for k in over_key],
+        *[F.coalesce(F.sum(f"{c}_o").over(earlier), F.lit(0)).alias(f"{c}_off") for c in ("_r", "_rn", "_w", "_wn", "_mult")],
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in over_key]
+    placed = within.join(offsets, cond, "inner")
+    i = F.col("_i")
+
+    def running(total, known, value):
+        before = F.col(f"{total}_off") + F.col(f"{total}_in")
+        seen = F.col(f"{known}_off") + F.col(f"{known}_in") + F.when(value.isNotNull(), i).otherwise(F.lit(0))
+        return F.when(seen > 0, before + F.coalesce(value, F.lit(0)) * i)
+
+    expanded = placed.select("*", F.explode(F.sequence(F.lit(1).cast("long"), m)).alias("_i"))
+    staged = expanded.select(
+        *cols,
+        running("_r", "_rn", runs).cast("long").alias("runs_so_far"),
+        running("_w", "_wn", wk).cast("long").alias("wickets_fallen"),
+        (F.col("_mult_off") + F.col("_mult_in") + i).cast("long").alias("ball_number"),
+    )
+    return add_chase_state(staged, innings_balls, pressure_rate)

@@ -68,3 +68,41 @@ def test_ball_first_order_is_available(spark, sf001):
     assert g.context.count() == default.count()
     last = g.context.groupBy("match_id", "inning").agg({"ball_number": "max"}).count()
     assert last == default.select("match_id", "inning").distinct().count()
+
+
+def test_hot_innings_plan_equals_the_single_window(spark, odd_dir):
+    from crease.plans import context
+    from crease.plans.models import ModelGraph
+    from crease.sources.raw import read_deliveries_raw, read_matches_raw
+
+    g = ModelGraph(read_matches_raw(spark, odd_dir), read_deliveries_raw(spark, odd_dir))
+    joined = context.join_match_attributes(g.stg_deliveries, g.stg_matches)
+    simple = context.with_innings_state(joined)
+    by_over = context.with_innings_state_by_over(joined)
+    assert simple.exceptAll(by_over).count() == 0 and by_over.exceptAll(simple).count() == 0
+    forced = context.build_context(g.stg_deliveries, g.stg_matches, hot_innings_rows=10)
+    assert "Generate" in forced._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_innings_made_of_copies(spark):
+    from crease.plans import context
+    from crease.plans.staging import stage_deliveries, stage_matches
+    from crease.sources.schemas import DELIVERIES_RAW, MATCHES_RAW
+
+    # Made-up data: one match row repeated 50 times and a null-key innings.
+    match = (7, "2019", None, None, "League", "V", "A", "B", "A", "bat", "A", "runs", "5", "NA", "20", "N", "", None, None, None)
+    matches = spark.createDataFrame([match] * 50, MATCHES_RAW)
+    balls = []
+    for mid in (7, None):
+        for over in range(3):
+            for ball in range(1, 7):
+                balls.append((mid, 1, over, ball, "A", "B", f"p{ball % 2}", "q", f"p{(ball + 1) % 2}",
+                              ball % 3, 0, ball % 3, "", int(ball == 6), "NA", "NA", "NA"))
+    balls += balls[:4]
+    deliveries = spark.createDataFrame(balls, DELIVERIES_RAW)
+    d, m = stage_deliveries(deliveries), stage_matches(matches)
+    assert context.largest_innings(d, m) == 18 * 50 + 4 * 50
+    small = context.build_context(d, m, hot_innings_rows=None)
+    hot = context.build_context(d, m, hot_innings_rows=100)
+    assert small.count() == hot.count() == (18 + 4) * 50 + 18
+    assert small.exceptAll(hot).count() == 0 and hot.exceptAll(small).count() == 0
