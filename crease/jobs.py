@@ -8,6 +8,7 @@ stored).  The functions are thin: the work lives in ``crease.plans``,
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import graph as graph_ops
 from crease.operators import feed_reports, learning, merge, quality, ratings, readouts, scorecards, seasons, sketches
@@ -16,7 +17,7 @@ from crease.plans.models import ModelGraph
 from crease.streaming import context as stream_ctx
 from crease.streaming import feed
 from crease.sources.raw import read_deliveries_raw, read_delivery_feed, read_matches_raw
-from crease.sources.store import run_folder, shared_root
+from crease.sources.store import VersionedTables, new_version, run_folder, shared_root
 
 
 def graph(spark: SparkSession, data_dir: str) -> ModelGraph:
@@ -24,37 +25,56 @@ def graph(spark: SparkSession, data_dir: str) -> ModelGraph:
 
 
 # ------------------------------------------------------------------ the models
+#
+# Each model query refreshes its own stored table (a new committed version
+# under the shared root) and returns what it stored, like running one model
+# of the graph; ``build_all_models`` refreshes all eight together.
+
+def _refresh(spark: SparkSession, name: str, df: DataFrame, order=None) -> DataFrame:
+    tables = VersionedTables(spark, f"{shared_root(spark)}/crease/models/{name}")
+    version = new_version()
+    tables.write(version, name, df)
+    tables.commit(version)
+    stored = tables.read(name, version)
+    return stored.orderBy(*order) if order else stored
+
 
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).stg_matches
+    return _refresh(spark, "stg_matches", graph(spark, data_dir).stg_matches)
 
 
 def stg_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).stg_deliveries
+    return _refresh(spark, "stg_deliveries", graph(spark, data_dir).stg_deliveries)
 
 
 def int_match_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).context
+    return _refresh(spark, "int_match_context", graph(spark, data_dir).context)
 
 
 def mart_death_bowling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).death_bowling()
+    return _refresh(spark, "mart_death_bowling", graph(spark, data_dir).death_bowling(),
+                    [F.col("economy_rank"), F.col("bowler").asc_nulls_first()])
 
 
 def mart_pressure_batting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).pressure_batting()
+    return _refresh(spark, "mart_pressure_batting", graph(spark, data_dir).pressure_batting(),
+                    [F.col("pressure_index").desc_nulls_last(), F.col("batter")])
 
 
 def mart_venue_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).venue_bias()
+    return _refresh(spark, "mart_venue_bias", graph(spark, data_dir).venue_bias(),
+                    [F.col("toss_win_pct").desc(), F.col("venue").asc_nulls_first()])
 
 
 def mart_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).partnerships()
+    return _refresh(spark, "mart_partnerships", graph(spark, data_dir).partnerships(),
+                    [F.col("runs_together").desc(), F.col("player_a").asc_nulls_first(),
+                     F.col("player_b").asc_nulls_first()])
 
 
 def mart_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir).var()
+    return _refresh(spark, "mart_var", graph(spark, data_dir).var(),
+                    [F.col("season").asc_nulls_first(), F.col("season_var_rank"), F.col("batter")])
 
 
 # ------------------------------------------------------- steps inside the marts

@@ -10,6 +10,8 @@ points from a node to the smallest name in its component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.sources.store import materialize
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
@@ -54,13 +56,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
     """
-    e = edges.filter(F.col("src") != F.col("dst")).select(
+    e = materialize(edges.filter(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).distinct().checkpoint()
+    ).distinct())
     for _ in range(max_rounds):
         if _settled(e):
             break
-        e = small_star(large_star(e)).checkpoint()
+        e = materialize(small_star(large_star(e)))
     else:
         raise RuntimeError("connected components did not settle")
     labels = e.select(F.col("src").alias("_n"), F.col("dst").alias("component"))

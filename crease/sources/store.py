@@ -202,7 +202,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
     Used on small aggregates that a plan reads more than once (ranks join a
-    table to its own histogram), so the expensive upstream runs once.
+    table to its own histogram) and on the state of iterative jobs.
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

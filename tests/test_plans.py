@@ -8,14 +8,21 @@ def _plan(df) -> str:
 
 
 def test_context_has_one_window_and_no_python(spark, sf001):
-    plan = _plan(jobs.int_match_context(spark, sf001))
+    plan = _plan(jobs.graph(spark, sf001).context)
     assert plan.count("Window [") == 1
     assert "Python" not in plan
 
 
 def test_marts_run_without_python(spark, sf001):
-    for name in ("mart_death_bowling", "mart_pressure_batting", "mart_venue_bias", "mart_partnerships", "mart_var"):
-        assert "Python" not in _plan(getattr(jobs, name)(spark, sf001)), name
+    g = jobs.graph(spark, sf001)
+    for mart in (g.death_bowling(), g.pressure_batting(), g.venue_bias(), g.partnerships(), g.var()):
+        assert "Python" not in _plan(mart)
+
+
+def test_model_queries_store_their_tables(spark, sf001):
+    stored = jobs.mart_death_bowling(spark, sf001)
+    assert "FileScan parquet" in _plan(stored)
+    assert stored.columns[:2] == ["economy_rank", "bowler"]
 
 
 def test_first_innings_scores_prunes_columns_and_skips_window(spark, sf001):
