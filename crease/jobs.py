@@ -374,3 +374,7 @@ def season_var(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_var(spark: SparkSession, data_dir: str) -> DataFrame:
     seasons = marts.season_var(graph(spark, data_dir).context).filter("batter IS NOT NULL")
     return marts.career_var(seasons)
+
+
+def bowler_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.bowler_spells(graph(spark, data_dir).context)

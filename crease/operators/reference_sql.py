@@ -365,3 +365,23 @@ SELECT venue, target_band, CAST(COUNT(*) AS BIGINT) AS chases,
        {rr("COUNT(*) FILTER (WHERE chase_won) * 100", "COUNT(*)", 1)} AS chase_win_pct
 FROM c GROUP BY venue, target_band
 """)
+
+BOWLER_SPELLS_SQL = with_models(f""",
+o AS (
+  SELECT match_id, inning, bowler, over_num, COUNT(*) AS balls,
+         COUNT(*) FILTER (WHERE {_LEGAL}) AS legal_balls, SUM(total_runs) AS runs, SUM(is_wicket) AS wickets
+  FROM int_match_context
+  WHERE match_id IS NOT NULL AND inning IS NOT NULL AND bowler IS NOT NULL AND over_num IS NOT NULL
+  GROUP BY ALL
+),
+s AS (
+  SELECT *, SUM(CASE WHEN over_num - prev IS NULL OR over_num - prev > 2 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY match_id, inning, bowler ORDER BY over_num) AS spell
+  FROM (SELECT *, LAG(over_num) OVER (PARTITION BY match_id, inning, bowler ORDER BY over_num) AS prev FROM o)
+)
+SELECT match_id, inning, bowler, CAST(spell AS BIGINT) AS spell, MIN(over_num) AS first_over,
+       MAX(over_num) AS last_over, CAST(COUNT(*) AS BIGINT) AS overs, CAST(SUM(balls) AS BIGINT) AS balls,
+       CAST(SUM(runs) AS BIGINT) AS runs_conceded, CAST(SUM(wickets) AS BIGINT) AS wickets,
+       {rr("SUM(runs) * 6", "SUM(legal_balls)", 2)} AS economy
+FROM s GROUP BY match_id, inning, bowler, spell
+""")

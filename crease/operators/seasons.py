@@ -205,3 +205,42 @@ def chase_outcome_by_target_band(matches: DataFrame, band: int = 20) -> DataFram
         "venue", "target_band", "chases", "chase_wins",
         ratio_round(F.col("chase_wins") * 100, F.col("chases"), 1).alias("chase_win_pct"),
     )
+
+
+def bowler_spells(ctx: DataFrame, max_gap: int = 2) -> DataFrame:
+    """Each bowler's spells within an innings and their economy.
+
+    A spell is a run of the bowler's overs in which each over comes at most
+    ``max_gap`` overs after the previous one (bowlers alternate ends, so an
+    unbroken spell bowls every second over).  Overs are aggregated first;
+    the spell windows then run over at most a handful of rows per bowler.
+    """
+    overs = ctx.filter(
+        F.col("match_id").isNotNull() & F.col("inning").isNotNull()
+        & F.col("bowler").isNotNull() & F.col("over_num").isNotNull()
+    ).groupBy("match_id", "inning", "bowler", "over_num").agg(
+        F.count(F.lit(1)).alias("balls"),
+        count_if(is_legal_ball(F.col("extras_type"))).alias("legal_balls"),
+        F.sum("total_runs").alias("runs"),
+        F.sum("is_wicket").alias("wickets"),
+    )
+    w = Window.partitionBy("match_id", "inning", "bowler").orderBy("over_num")
+    gap = F.col("over_num") - F.lag("over_num").over(w)
+    starts = overs.select("*", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0).alias("_start"))
+    spells = starts.select(
+        "*", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long").alias("spell")
+    )
+    agg = spells.groupBy("match_id", "inning", "bowler", "spell").agg(
+        F.min("over_num").alias("first_over"),
+        F.max("over_num").alias("last_over"),
+        F.count(F.lit(1)).alias("overs"),
+        F.sum("balls").alias("balls"),
+        F.sum("legal_balls").alias("legal_balls"),
+        F.sum("runs").alias("runs_conceded"),
+        F.sum("wickets").alias("wickets"),
+    )
+    return agg.select(
+        "match_id", "inning", "bowler", "spell", "first_over", "last_over", "overs", "balls",
+        "runs_conceded", "wickets",
+        ratio_round(F.col("runs_conceded") * 6, F.col("legal_balls"), 2).alias("economy"),
+    )

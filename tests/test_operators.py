@@ -41,6 +41,7 @@ CASES = [
     ("feed_archive_reconcile", ref.FEED_ARCHIVE_RECONCILE_SQL),
     ("bowler_vs_team", ref.BOWLER_VS_TEAM_SQL),
     ("chase_outcome_by_target_band", ref.CHASE_OUTCOME_BY_TARGET_BAND_SQL),
+    ("bowler_spells", ref.BOWLER_SPELLS_SQL),
 ]
 
 
