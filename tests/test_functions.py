@@ -60,6 +60,7 @@ def test_rank_matches_sql_rank_with_ties_and_nulls(spark):
 def test_keyed_log_keeps_the_newest_batch_per_key(spark):
     root = tempfile.mkdtemp(prefix="keyed-", dir=os.path.dirname(spark.sparkContext.getConf().get("spark.checkpoint.dir")))
     log = KeyedLog(spark, root, ["k"])
+    # Made-up keyed rows; batch 1 is written twice, as a replay after a restart would.
     schema = "k long, v string"
     log.write(0, spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], schema))
     log.write(1, spark.createDataFrame([(2, "d"), (None, "m")], schema))
