@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from crease.functions.cricket import count_if
 
-# The chase state as three bounded quantities: runs needed per ball (capped
-# at 6), wickets in hand (0-10) and the share of the innings left.
-CHASE_FEATURES = ["need_per_ball", "wickets_in_hand", "share_left"]
+# The chase state as four bounded quantities: runs needed per ball (capped
+# at 6), wickets in hand (0-10), the share of the innings left and the runs
+# still needed (in units of 200 runs).
+CHASE_FEATURES = ["need_per_ball", "wickets_in_hand", "share_left", "runs_needed"]
 
 
 def chase_examples(ctx: DataFrame) -> DataFrame:
@@ -39,6 +40,7 @@ def chase_examples(ctx: DataFrame) -> DataFrame:
         F.least(need / left, F.lit(6.0)).alias("need_per_ball"),
         F.greatest(F.lit(0.0), F.least(F.lit(10.0), F.lit(10.0) - wickets)).alias("wickets_in_hand"),
         (left / 120.0).alias("share_left"),
+        (need / 200.0).alias("runs_needed"),
         F.when(F.col("winner") == F.col("batting_team"), 1.0).otherwise(0.0).alias("label"),
     )
 
@@ -48,7 +50,7 @@ def chase_win_probability(ctx: DataFrame, output_root: str, last_train_season: i
     examples = chase_examples(ctx)
     train = examples.filter(F.col("season") <= last_train_season)
     test = examples.filter(F.col("season") > last_train_season)
-    # A smooth surface over the three state variables: logistic regression
+    # A smooth surface over the state variables: logistic regression
     # on their standardised cubic expansion (all interactions up to degree 3).
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHASE_FEATURES, outputCol="state"),
