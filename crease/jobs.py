@@ -378,3 +378,7 @@ def career_var(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bowler_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.bowler_spells(graph(spark, data_dir).context)
+
+
+def venue_phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.venue_phase_scoring(graph(spark, data_dir).context)

@@ -385,3 +385,12 @@ SELECT match_id, inning, bowler, CAST(spell AS BIGINT) AS spell, MIN(over_num) A
        {rr("SUM(runs) * 6", "SUM(legal_balls)", 2)} AS economy
 FROM s GROUP BY match_id, inning, bowler, spell
 """)
+
+VENUE_PHASE_SCORING_SQL = with_models(f"""
+SELECT venue, season, match_phase, CAST(COUNT(*) AS BIGINT) AS balls, CAST(SUM(total_runs) AS BIGINT) AS runs,
+       CAST(SUM(is_wicket) AS BIGINT) AS wickets,
+       {rr("SUM(total_runs) * 6", "COUNT(*)", 2)} AS run_rate,
+       {rr("SUM(is_wicket) * 6", "COUNT(*)", 3)} AS wickets_per_over,
+       {rr("COUNT(*) FILTER (WHERE is_boundary) * 100", "COUNT(*)", 1)} AS boundary_pct
+FROM int_match_context WHERE match_phase IS NOT NULL GROUP BY venue, season, match_phase
+""")

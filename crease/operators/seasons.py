@@ -244,3 +244,19 @@ def bowler_spells(ctx: DataFrame, max_gap: int = 2) -> DataFrame:
         "runs_conceded", "wickets",
         ratio_round(F.col("runs_conceded") * 6, F.col("legal_balls"), 2).alias("economy"),
     )
+
+
+def venue_phase_scoring(ctx: DataFrame) -> DataFrame:
+    """Run rate, wickets per over and boundary share per (venue, season, phase)."""
+    agg = ctx.filter(F.col("match_phase").isNotNull()).groupBy("venue", "season", "match_phase").agg(
+        F.count(F.lit(1)).alias("balls"),
+        F.sum("total_runs").alias("runs"),
+        F.sum("is_wicket").alias("wickets"),
+        count_if(F.col("is_boundary")).alias("_bnd"),
+    )
+    return agg.select(
+        "venue", "season", "match_phase", "balls", "runs", "wickets",
+        ratio_round(F.col("runs") * 6, F.col("balls"), 2).alias("run_rate"),
+        ratio_round(F.col("wickets") * 6, F.col("balls"), 3).alias("wickets_per_over"),
+        ratio_round(F.col("_bnd") * 100, F.col("balls"), 1).alias("boundary_pct"),
+    )

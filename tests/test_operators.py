@@ -42,6 +42,7 @@ CASES = [
     ("bowler_vs_team", ref.BOWLER_VS_TEAM_SQL),
     ("chase_outcome_by_target_band", ref.CHASE_OUTCOME_BY_TARGET_BAND_SQL),
     ("bowler_spells", ref.BOWLER_SPELLS_SQL),
+    ("venue_phase_scoring", ref.VENUE_PHASE_SCORING_SQL),
 ]
 
 
