@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import quality_model, toxicity
+from crease.llm import quality_model, secret_scan, toxicity
 from crease.llm import quality_rules as rules
+from crease.llm.bpe_trie import encode_and_decode
+from crease.llm.embedding_groups import group_embeddings
+from crease.llm.packing import pack_documents
 from crease.llm.tables import fold, read_table
 from crease.llm.text_stats import COUNTS
+from crease.llm.tokenizer_files import tokenizer_file
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +38,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.score_quality(docs, trees).select(
         F.col("row.doc_id").alias("doc_id"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     ).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group and representative of every embedding."""
+    return group_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string in the documents that looks like a credential, judged; the string itself is only shown as a digest."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "position", F.substring("value", 1, 4).alias("starts_with"), F.col("length").cast("int").alias("length"),
+        F.sha2("value", 256).alias("value_sha256"), F.round("probability", 4).alias("probability"), "secret",
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut into pieces and packed into sequences of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False).drop("ids")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    coded = encode_and_decode(docs, tokenizer_file("byte_bpe_50k.json"), texts=False)
+    return coded.select("doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
