@@ -7,6 +7,7 @@ from crease.llm import quality_model, secret_scan, toxicity
 from crease.llm import quality_rules as rules
 from crease.llm.bpe_trie import encode_and_decode
 from crease.llm.embedding_groups import group_embeddings
+from crease.llm.near_duplicates import near_duplicates
 from crease.llm.packing import pack_documents
 from crease.llm.tables import fold, read_table
 from crease.llm.text_stats import COUNTS
@@ -65,3 +66,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     coded = encode_and_decode(docs, tokenizer_file("byte_bpe_50k.json"), texts=False)
     return coded.select("doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80 % alike."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), width=2)
