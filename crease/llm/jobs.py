@@ -9,6 +9,7 @@ from crease.llm.bpe_trie import encode_and_decode
 from crease.llm.embedding_groups import group_embeddings
 from crease.llm.near_duplicates import near_duplicates
 from crease.llm.packing import pack_documents
+from crease.llm.repeated_text import remove_repeated
 from crease.llm.tables import fold, read_table
 from crease.llm.text_stats import COUNTS
 from crease.llm.tokenizer_files import tokenizer_file
@@ -71,3 +72,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80 % alike."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated(docs, with_text=False).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
