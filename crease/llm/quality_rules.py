@@ -158,4 +158,8 @@ def apply_rules(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the base rule and the learned rules keep, with their own columns."""
-    return apply_rules(docs, learn_rules(docs, labels)).filter("kept").select("row.*")
+    judged = apply_rules(docs, learn_rules(docs, labels))
+    # The id makes the verdict non-deterministic to the optimizer, which would
+    # otherwise push the filter below the statistics and repeat them many times.
+    once = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judged.select("row", once.alias("kept")).filter("kept").select("row.*")
