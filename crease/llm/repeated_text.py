@@ -12,7 +12,7 @@ bytes are repeated windows.
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,9 @@ PART = 16  # windows of a text that such a string is common to
 BROADCAST_BYTES = 64_000_000
 
 
+@lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of base, modulo 2**64."""
     out, done = np.ones(n, np.uint64), 1
     while done < n:
         more = min(done, n - done)
@@ -51,13 +53,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the GRAM bytes from each position."""
-    n = len(data) - GRAM + 1
+    n, room = len(data) - GRAM + 1, 1 << len(data).bit_length()  # few sizes, so that the powers are kept
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    hashes = (sums[GRAM:] - sums[:n]) * _powers(pow(BASE, -1, 2**64), n)
+    np.cumsum((data + np.uint64(1)) * _powers(BASE, room)[: len(data)], out=sums[1:])
+    hashes = sums[GRAM:] - sums[:n]
+    hashes *= _powers(pow(BASE, -1, 2**64), room)[:n]
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ (hashes >> np.uint64(29))
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -68,12 +72,12 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     if len(data) < WINDOW:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64))
     hashes = _gram_hashes(data)
-    least, at, span = hashes, np.arange(len(hashes)), 1
-    while span < REACH:  # the leftmost smallest hash of ever longer stretches
-        left, right = least[:-span], least[span:]
-        first = left <= right
-        least, at = np.where(first, left, right), np.where(first, at[:-span], at[span:])
+    # The upper half of a hash with its position below: the least is the leftmost smallest hash.
+    least, span = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64), 1
+    while span < REACH:
+        least = np.minimum(least[:-span], least[span:])
         span *= 2
+    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = ends - sizes
     change = np.ones(len(at), bool)
     change[1:] = at[1:] != at[:-1]
@@ -89,7 +93,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, low - starts[text], count, anchor - starts[text], hashes[anchor]
 
 
-def _batches(parts: Iterator[pd.DataFrame], most: int = 8_000_000) -> Iterator[pd.DataFrame]:
+def _batches(parts: Iterator[pd.DataFrame], most: int = 500_000) -> Iterator[pd.DataFrame]:
     """Slices of at most about ``most`` bytes of text."""
     for part in parts:
         sums = part["text"].map(len).cumsum()
@@ -120,62 +124,69 @@ def _runs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct keys."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.cumsum(new)
+    return out
+
+
 def repeated_windows(texts: list[bytes]) -> np.ndarray:
     """Whether each window of the joined texts also starts elsewhere in them (false across borders)."""
-    sizes = np.array([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts) + bytes(WINDOW), np.uint8)
-    ends = np.repeat(np.cumsum(sizes), sizes)
+    sizes = np.array([len(t) for t in texts]) + PERIOD
+    data = b"".join(t + bytes(PERIOD) for t in texts) + bytes(2 * WINDOW)  # texts end in zeros
+    ends = np.repeat(np.cumsum(sizes), sizes) - PERIOD
     place = np.arange(len(ends))
-    repeated = np.zeros(len(ends), bool)
-
-    # Names: the order of the PERIOD bytes from each position, cut at the text's end.
-    length = np.minimum(ends - place, PERIOD)
-    words = np.zeros((4, len(ends)), np.uint64)
-    for k in range(PERIOD):
-        words[k // 8] = (words[k // 8] << np.uint64(8)) | np.where(k < length, data[place + k], 0).astype(np.uint64)
-    order = np.lexsort((length, words[3], words[2], words[1], words[0]))
-    new = np.ones(len(order), bool)
-    new[1:] = (words[:, order[1:]] != words[:, order[:-1]]).any(axis=0) | (length[order[1:]] != length[order[:-1]])
-    name = np.empty(len(order), np.int64)
-    name[order] = np.cumsum(new)
-
-    # Ranks of the cover sample: by the names of successive periods up to the text's end.
-    sample = np.flatnonzero(np.isin(place % PERIOD, COVER))
-    steps = -(-int(sizes.max()) // PERIOD)
-    columns = [np.where(sample + s * PERIOD < ends[sample], name[np.minimum(sample + s * PERIOD, len(name) - 1)], 0) for s in range(steps)]
-    order = np.lexsort(columns[::-1])
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([c[order[1:]] != c[order[:-1]] for c in columns], axis=0)
-    rank = np.zeros(len(name), np.int64)
-    rank[sample[order]] = np.cumsum(new)
+    blank = len(ends) + (-len(ends)) % PERIOD  # a position of the cover, followed by zeros only
+
+    # Names: the order of the PERIOD bytes from each position, by doubling from eight bytes.
+    eight = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8).copy().view(">u8")[:, 0]
+    name = _ranks(eight.astype(np.uint64))
+    name = _ranks(name[:-8] << 32 | name[8:])
+    name = _ranks(name[: 16 - PERIOD] << 32 | name[PERIOD - 16 :])
+
+    # Ranks of the cover sample, by doubling whole periods up to the longest text.
+    sample = np.append(np.flatnonzero(np.isin(place % PERIOD, COVER)), blank)
+    limit = np.append(ends, blank)
+    rank, step = name.copy(), PERIOD
+    while step < sizes.max():
+        after = np.where(sample + step < limit[np.minimum(sample, len(ends))], sample + step, blank)
+        rank[sample] = _ranks(rank[sample] << 32 | rank[after])
+        step *= 2
 
     # Sort the windows by name; split ties around pivots, comparing ranks at a common step into the cover.
     window = np.flatnonzero(place + WINDOW <= ends)
-    window = window[np.argsort(name[window], kind="stable")]
-    slot = np.arange(len(window))
+    window = window[np.argsort(name[window])]
     tie = name[window]
+    alone = np.append(True, tie[1:] != tie[:-1]) & np.append(tie[1:] != tie[:-1], True)
+    slot = np.flatnonzero(~alone)
+    tie = tie[slot]
     generator = np.random.default_rng(0)
     while len(slot):
         now = window[slot]
         first = np.flatnonzero(np.append(True, tie[1:] != tie[:-1]))
         size = np.diff(np.append(first, len(tie)))
         pivot = np.repeat(now[first + (generator.random(len(first)) * size).astype(int)], size)
-        step = SHIFT[now % PERIOD, pivot % PERIOD]
-        side = np.sign(rank[now + step] - rank[pivot + step])
-        order = np.lexsort((side, tie))
-        window[slot], tie, side = now[order], tie[order], side[order]
-        part = np.cumsum(np.append(True, (tie[1:] != tie[:-1]) | (side[1:] != side[:-1])))
-        open_ = (side != 0) & (np.bincount(part)[part] > 1)
-        slot, tie = slot[open_], part[open_]
-
-    # Neighbours that agree in WINDOW bytes.
-    whole = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
-    near = np.flatnonzero(name[window[1:]] == name[window[:-1]])
-    for at in range(0, len(near), 20_000):
-        i = near[at : at + 20_000]
-        i = i[(whole[window[i]] == whole[window[i + 1]]).all(axis=1)]
-        repeated[window[i]] = repeated[window[i + 1]] = True
-    return repeated
+        shift = SHIFT[now % PERIOD, pivot % PERIOD]
+        side = np.sign(rank[now + shift] - rank[pivot + shift])
+        key = 3 * tie + side + 1
+        order = np.argsort(key)
+        window[slot], side, key = now[order], side[order], key[order]
+        part = np.cumsum(np.append(True, key[1:] != key[:-1]))
+        unsorted = (side != 0) & (np.bincount(part)[part] > 1)
+        slot, tie = slot[unsorted], part[unsorted]
+
+    # Neighbours whose names agree throughout the window.
+    repeated = np.zeros(len(ends), bool)
+    one, two = window[:-1], window[1:]
+    for at in (*range(0, WINDOW - PERIOD, PERIOD), WINDOW - PERIOD):
+        same = name[one + at] == name[two + at]
+        one, two = one[same], two[same]
+    repeated[one] = repeated[two] = True
+    return repeated[place < ends]
 
 
 def _sort_buckets(part: pd.DataFrame) -> pd.DataFrame:
@@ -210,7 +221,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     ``docs``: id, version and text (binary).
     """
     place = "id long, version long"
-    anchors = docs.mapInPandas(_anchors, f"{place}, anchor long, bucket long")
+    anchors = stored(docs.mapInPandas(_anchors, f"{place}, anchor long, bucket long"), "anchors")
     shared = stored(anchors.groupBy("bucket").count().filter("count > 1"), "shared-anchors")
     wanted = stored(
         anchors.join(shared, "bucket").groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors")), "wanted-anchors",
