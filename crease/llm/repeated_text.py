@@ -221,39 +221,52 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     ``docs``: id, version and text (binary).
     """
     place = "id long, version long"
-    anchors = stored(docs.mapInPandas(_anchors, f"{place}, anchor long, bucket long"), "anchors")
-    shared = stored(anchors.groupBy("bucket").count().filter("count > 1"), "shared-anchors")
-    wanted = stored(
-        anchors.join(shared, "bucket").groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors")), "wanted-anchors",
-    )
-    runs = _joined(docs, wanted, 8, "inner").mapInPandas(_runs, f"{place}, bucket long, low long, high long, before long, part binary")
+    anchors = docs.mapInPandas(_anchors, f"{place}, anchor long, bucket long")
+    shared = stored(anchors.groupBy("bucket").count().filter("count > 1").select("bucket"), "shared-anchors")
+    wanted = stored(_by_document(anchors.join(shared, "bucket")), "wanted-anchors")
+
+    def runs(of: DataFrame) -> DataFrame:
+        return _joined(docs, of, 8, "inner").mapInPandas(_runs, f"{place}, bucket long, low long, high long, before long, part binary")
+
+    # Equal texts of runs: all their windows are repeated, and one of them stands for all.
     key = ["bucket", "h1", "h2"]
-    runs = runs.withColumns({"h1": F.xxhash64("part"), "h2": F.xxhash64(F.lit(1), "part")})
-    texts = stored(
-        runs.groupBy(*key).agg(
-            F.count("*").alias("copies"), F.first("part").alias("part"), F.min(F.struct("id", "version", "low", "high", "before")).alias("one"),
-        ), "anchored-texts",
-    )
+    hashed = runs(wanted).select("id", "version", "low", "high", "before", "bucket", F.xxhash64("part").alias("h1"), F.xxhash64(F.lit(1), "part").alias("h2"))
+    one = F.struct("id", "version", (F.col("low") + F.col("before")).alias("anchor"))
+    texts = stored(hashed.groupBy(*key).agg(F.count("*").alias("copies"), F.min(one).alias("one")), "anchored-texts")
     copied = stored(texts.filter("copies > 1").select(*key), "copied-texts")
-    whole = runs.select("id", "version", "low", (F.col("high") + WINDOW - 1).alias("high"), *key).join(copied, key, "left_semi").drop(*key)
+    whole = hashed.select("id", "version", "low", (F.col("high") + WINDOW - 1).alias("high"), *key).join(copied, key, "left_semi").drop(*key)
+
+    # Different texts in one bucket: sort their suffixes.
+    buckets = stored(texts.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1"), "text-buckets")
+    chosen = stored(texts.select("bucket", "one.*").join(buckets, "bucket"), "chosen-texts")
+    small = runs(_by_document(chosen.filter(F.col("texts") <= LARGE_BUCKET))).select("bucket", "id", "version", "low", "part")
+    large = _split_runs(runs(_by_document(chosen.filter(F.col("texts") > LARGE_BUCKET))))
+    tasks = max(1, chosen.count() // 4000)
+    sorted_ = small.unionByName(large).groupBy(F.pmod("bucket", F.lit(tasks))).applyInPandas(_sort_buckets, f"{place}, low long, high long")
+    return stored(
+        whole.unionByName(sorted_).groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("stretches")), "repeated",
+    )
+
 
-    buckets = texts.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
-    rows = texts.join(stored(buckets, "text-buckets"), "bucket").select("bucket", "texts", "part", "one.*")
-    small = rows.filter(F.col("texts") <= LARGE_BUCKET).select("bucket", "id", "version", "low", "part")
-    last = F.col("high") - F.col("low") - 1  # the last window's place in the part
+def _by_document(anchors: DataFrame) -> DataFrame:
+    return anchors.groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors"))
+
+
+def _split_runs(runs: DataFrame) -> DataFrame:
+    """Runs of large buckets in parts of at most PART windows, in buckets of their own.
+
+    Parts are counted from the anchor, and all windows of a part have a string
+    in common that is nearly as long as they are: it determines the bucket.
+    """
+    last = F.col("high") - F.col("low") - 1  # the last window's place in the run
     steps = F.sequence(F.floor(F.greatest(F.lit(0), F.col("before") - last) / PART), F.floor(F.col("before") / PART))
-    split = rows.filter(F.col("texts") > LARGE_BUCKET).withColumn("step", F.explode(steps)).withColumn("near", F.col("before") - PART * F.col("step"))
+    split = runs.withColumn("step", F.explode(steps)).withColumn("near", F.col("before") - PART * F.col("step"))
     since, until = F.greatest(F.lit(0), F.col("near") - PART + 1), F.least(last, "near")
     common = F.substring("part", (F.col("near") + 1).cast("int"), F.lit(WINDOW - PART + 1))
-    split = split.select(
+    return split.select(
         F.xxhash64("bucket", "step", common).alias("bucket"), "id", "version", (F.col("low") + since).alias("low"),
         F.substring("part", (since + 1).cast("int"), (until - since + WINDOW).cast("int")).alias("part"),
     )
-    tasks = max(1, texts.count() // 4000)
-    sorted_ = small.unionByName(split).groupBy(F.pmod("bucket", F.lit(tasks))).applyInPandas(_sort_buckets, f"{place}, low long, high long")
-    return stored(
-        whole.unionByName(sorted_).groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("stretches")), "repeated",
-    )
 
 
 def _merged(stretches) -> list[tuple[int, int]]:
