@@ -96,7 +96,7 @@ def _cut_to_powers(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
     return out
 
 
-def _windows(batches: Iterator[pd.DataFrame], encode, end_id: bytes, most_bytes: int = 32_000_000):
+def _windows(batches: Iterator[pd.DataFrame], encode, end_id: bytes, most_bytes: int = 16_000_000):
     """(ids of each document, doc_ids, prompts), for as many documents at a time as fit in memory."""
     ids, docs, prompts, size = [], [], [], 0
     for batch in batches:
@@ -105,7 +105,7 @@ def _windows(batches: Iterator[pd.DataFrame], encode, end_id: bytes, most_bytes:
             docs.append(doc)
             prompts.append(prompt)
             size += len(data)
-            if size > most_bytes or len(docs) == 4000:
+            if size > most_bytes or len(docs) == 1000:
                 yield ids, docs, prompts
                 ids, docs, prompts, size = [], [], [], 0
     if docs:
@@ -122,7 +122,7 @@ def pack_documents(
     bear no loss; without it every token bears loss.  ``ids`` holds the
     piece's little-endian 32-bit ids, unless ``with_ids`` is false.
 
-    Each task packs its own documents, some thousands at a time, so nothing
+    Each task packs its own documents, a thousand at a time, so nothing
     is shuffled; a repeated task gives the same sequences.
     """
     ship_package(docs.sparkSession)

@@ -43,7 +43,10 @@ def _repeat_words(rows: DataFrame) -> DataFrame:
         F.transform("starts", lambda p, k: F.least(F.lit(3), F.coalesce(F.get("starts", k + 1) - p, F.lit(3)))),
         F.lit(0), lambda total, n: total + n,
     )
-    return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("starts")
+    # The id makes the count non-deterministic to the optimizer, which would
+    # otherwise push filters below these steps and repeat them many times over.
+    counted = F.when(F.monotonically_increasing_id() >= 0, F.coalesce(covered, F.lit(0)))
+    return rows.withColumn("n_repeat_words", counted.cast("long")).drop("starts")
 
 
 def text_statistics(docs: DataFrame, more: bool = False) -> DataFrame:
