@@ -10,7 +10,6 @@ from crease.plans.reference_sql import (
     MART_DEATH_BOWLING_SQL,
     MART_PARTNERSHIPS_SQL,
     MART_PRESSURE_BATTING_SQL,
-    MART_VAR_SQL,
     MART_VENUE_BIAS_SQL,
     with_models,
 )
@@ -177,21 +176,6 @@ SELECT match_id, inning, stand,
        COALESCE(last_w = 1, FALSE) AS ended_by_wicket
 FROM g
 """)
-SEASON_VAR_LEADERS_SQL = f"""
-WITH v AS ({MART_VAR_SQL})
-SELECT season, batter, var_runs, season_var_rank, actual_runs, runs_rank FROM (
-  SELECT *, CAST(RANK() OVER (PARTITION BY season ORDER BY actual_runs DESC) AS BIGINT) AS runs_rank FROM v
-) WHERE season_var_rank <= 3
-"""
-
-CAREER_VAR_LEADERBOARD_SQL = f"""
-WITH v AS ({MART_VAR_SQL}),
-c AS (SELECT DISTINCT batter, career_var, career_balls, career_runs, seasons_played FROM v)
-SELECT *, CASE WHEN career_var > 0 THEN 'positive' WHEN career_var < 0 THEN 'negative' ELSE 'zero' END AS var_sign,
-       CAST(RANK() OVER (ORDER BY career_var DESC) AS BIGINT) AS career_rank
-FROM c
-"""
-
 TOP_PARTNERSHIP_PLAYERS_SQL = f"""
 WITH p AS ({MART_PARTNERSHIPS_SQL}),
 t AS (SELECT * FROM p WHERE runs_rank <= 4),

@@ -307,7 +307,8 @@ def delivery_runs_above_average(ctx: DataFrame) -> DataFrame:
         rows.groupBy(*SITUATION)
         .agg((F.sum("batsman_runs") / F.count(F.lit(1))).alias("avg_runs_per_ball"))
     )
-    joined = rows.join(base, on=SITUATION, how="inner")
+    # One row for each phase, wicket bucket and innings number, however many deliveries.
+    joined = rows.join(F.broadcast(base), on=SITUATION, how="inner")
     return joined.select(
         "delivery_id", "batter", "season", "match_id", "match_phase", "wicket_bucket",
         "inning", "batsman_runs", "avg_runs_per_ball",
@@ -321,21 +322,21 @@ def season_var(ctx: DataFrame, min_balls: int = 200) -> DataFrame:
     The rows are first reduced to (batter, season, match, situation) cells.
     Baselines come from the cells, and each residual sum is taken exactly as
     the sum over cells of r - c * S / N in decimal arithmetic, so the rounded
-    VAR does not depend on partitioning or summation order.  Both branches
-    read the same cell aggregate, whose shuffle Spark reuses.
+    VAR does not depend on partitioning or summation order.  The cells are
+    stored, so the game state is computed once for both uses.
     """
     rows = _situated(ctx)
-    cells = rows.groupBy("batter", "season", "match_id", *SITUATION).agg(
+    cells = materialize(rows.groupBy("batter", "season", "match_id", *SITUATION).agg(
         F.count(F.lit(1)).alias("c"),
         F.count("batsman_runs").alias("k"),
         F.sum("batsman_runs").alias("r"),
-    )
+    ))
     # Mean runs off the bat per situation over the balls where they are known.
     base = cells.groupBy(*SITUATION).agg(
         F.sum("k").alias("N"),
         F.sum("r").alias("S"),
     )
-    joined = cells.join(base, on=SITUATION, how="inner")
+    joined = cells.join(F.broadcast(base), on=SITUATION, how="inner")
     dec = "decimal(20,0)"
     expected = (F.col("k") * F.col("S")).cast(dec) / F.col("N").cast(dec)
     term = F.col("r").cast(dec) - expected

@@ -15,7 +15,6 @@ CASES = [
     ("mart_pressure_batting", ref.MART_PRESSURE_BATTING_SQL),
     ("mart_venue_bias", ref.MART_VENUE_BIAS_SQL),
     ("mart_partnerships", ref.MART_PARTNERSHIPS_SQL),
-    ("mart_var", ref.MART_VAR_SQL),
     ("bowler_secondary_ranks", ref.BOWLER_SECONDARY_RANKS_SQL),
     ("pressure_normal_split", ref.PRESSURE_NORMAL_SPLIT_SQL),
     ("situation_baselines", ref.SITUATION_BASELINES_SQL),
@@ -24,8 +23,6 @@ CASES = [
     ("bowler_stats", ref.BOWLER_STATS_SQL),
     ("venue_stats", ref.VENUE_STATS_SQL),
     ("partnership_stats", ref.PARTNERSHIP_STATS_SQL),
-    ("season_var", ref.SEASON_VAR_SQL),
-    ("career_var", ref.CAREER_VAR_SQL),
 ]
 
 

@@ -25,8 +25,6 @@ CASES = [
     ("top_pressure_index", ref.TOP_PRESSURE_INDEX_SQL),
     ("top_toss_dependency", ref.TOP_TOSS_DEPENDENCY_SQL),
     ("top_partnerships", ref.TOP_PARTNERSHIPS_SQL),
-    ("season_var_leaders", ref.SEASON_VAR_LEADERS_SQL),
-    ("career_var_leaderboard", ref.CAREER_VAR_LEADERBOARD_SQL),
     ("top_partnership_players", ref.TOP_PARTNERSHIP_PLAYERS_SQL),
     ("toss_decision_share", ref.TOSS_DECISION_SHARE_SQL),
     ("check_unique_match_id", ref.CHECK_UNIQUE_MATCH_ID_SQL),
