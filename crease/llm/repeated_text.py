@@ -93,7 +93,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, low - starts[text], count, anchor - starts[text], hashes[anchor]
 
 
-def _batches(parts: Iterator[pd.DataFrame], most: int = 500_000) -> Iterator[pd.DataFrame]:
+def _batches(parts: Iterator[pd.DataFrame], most: int = 250_000) -> Iterator[pd.DataFrame]:
     """Slices of at most about ``most`` bytes of text."""
     for part in parts:
         sums = part["text"].map(len).cumsum()
@@ -193,7 +193,7 @@ def _sort_buckets(part: pd.DataFrame) -> pd.DataFrame:
     """The stretches of each text that repeated windows cover, some buckets at a time."""
     part = part.sort_values("bucket", kind="stable")
     sizes = part["part"].map(len).cumsum()
-    block = (sizes.groupby(part["bucket"]).transform("max") // 1_000_000).to_numpy()
+    block = (sizes.groupby(part["bucket"]).transform("max") // 250_000).to_numpy()
     out = []
     for _, some in part.groupby(block):
         texts = some["part"].tolist()
