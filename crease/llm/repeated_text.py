@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.tables import stored
+from crease.llm.tables import stored, stored_by
 from crease.session import ship_package
 
 WINDOW = 200
@@ -37,7 +37,6 @@ SHIFT = np.array([
 
 LARGE_BUCKET = 256  # texts; larger buckets are split by a longer common string
 PART = 16  # windows of a text that such a string is common to
-BROADCAST_BYTES = 64_000_000
 
 
 @lru_cache(maxsize=4)
@@ -209,16 +208,15 @@ def _sort_buckets(part: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def _joined(docs: DataFrame, facts: DataFrame, bytes_each: int, how: str) -> DataFrame:
-    """docs with the facts about them; small facts are sent to the documents, others joined by a shuffle."""
-    size = facts.agg(F.sum(F.size(facts.columns[-1]) * bytes_each + 32)).first()[0] or 0
-    return docs.join(F.broadcast(facts) if size <= BROADCAST_BYTES else facts, ["id", "version"], how)
+def _joined(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """docs with the facts about them, which go to the documents' buckets; hashing them spares a sort of the texts."""
+    return docs.join(facts.hint("shuffle_hash"), ["id", "version"], how)
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """id, version and ``stretches`` (sorted, possibly overlapping [low, high) byte ranges) that repeated windows cover.
 
-    ``docs``: id, version and text (binary).
+    ``docs``: id, version and text (binary), best in buckets of id and version.
     """
     place = "id long, version long"
     anchors = docs.mapInPandas(_anchors, f"{place}, anchor long, bucket long")
@@ -226,7 +224,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     wanted = stored(_by_document(anchors.join(shared, "bucket")), "wanted-anchors")
 
     def runs(of: DataFrame) -> DataFrame:
-        return _joined(docs, of, 8, "inner").mapInPandas(_runs, f"{place}, bucket long, low long, high long, before long, part binary")
+        return _joined(docs, of, "inner").mapInPandas(_runs, f"{place}, bucket long, low long, high long, before long, part binary")
 
     # Equal texts of runs: all their windows are repeated, and one of them stands for all.
     key = ["bucket", "h1", "h2"]
@@ -304,10 +302,11 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(own.alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
+    keyed = docs.select(own.alias("row")).select("row", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("version"))
+    rows = stored_by(keyed, "keyed-texts", "id", "version").withColumn("text", text)
     found = repeated_stretches(rows.select("id", "version", "text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return _joined(rows, found, 16, "left").select("row", "text", "stretches").mapInPandas(
+    return _joined(rows, found, "left").select("row", "text", "stretches").mapInPandas(
         partial(_cut, with_text=with_text), f"row {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     )

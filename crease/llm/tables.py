@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.sources.store import run_folder
+from crease.sources.store import new_version, run_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, name: str, *keys: str) -> DataFrame:
+    """As ``stored``, in one bucket a shuffle partition: joins on ``keys`` then move only the other side.
+
+    Spark records buckets in its catalog alone, so the table is entered there
+    and taken out again once it is read; its files stay.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}-{new_version()}".replace("-", "_")
+    by_key = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    by_key.option("path", run_folder(spark, name)).saveAsTable(table)
+    out = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return out
+
+
 def packed(docs: DataFrame, text: str = "text") -> DataFrame:
     """``row`` (all columns of docs as one struct) and ``text`` (null: empty).
 
