@@ -1,7 +1,8 @@
 """Game state after every delivery (the enriched context table).
 
 Plan shape: deliveries LEFT JOIN match attributes on match_id, then one
-window partitioned by innings.  All four running values share one window
+window partitioned by innings.  Deliveries without a match id would all meet
+in one innings, so they skip the join and are summed in pieces.  All four running values share one window
 spec, so Spark builds a single exchange, sort and Window node.  The join
 output is already hash-partitioned by match_id, which satisfies the
 window's clustering on (match_id, inning), so the fact table is shuffled
@@ -45,35 +46,68 @@ def innings_window(partition=INNINGS_KEY, order=INNINGS_ORDER):
 
 
 def join_match_attributes(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every delivery with its match's attributes; an id on k match rows gives k copies."""
-    attrs = matches.select("match_id", *MATCH_ATTRIBUTES)
+    """Every delivery with its match's attributes and ``copies``, the number of match rows that give the same ones."""
+    attrs = matches.groupBy("match_id", *MATCH_ATTRIBUTES).agg(F.count(F.lit(1)).alias("copies"))
     return deliveries.join(attrs, on="match_id", how="left").select(
-        *STG_DELIVERIES_COLUMNS, *MATCH_ATTRIBUTES
+        *STG_DELIVERIES_COLUMNS, *MATCH_ATTRIBUTES, F.coalesce("copies", F.lit(1)).alias("copies")
     )
 
 
-def with_innings_state(
-    joined: DataFrame,
-    innings_balls: int = 120,
-    pressure_rate: int = 10,
-    order=None,
-) -> DataFrame:
-    """Running score, wickets, position, chase requirement and pressure per row.
+def with_innings_state(joined: DataFrame, order=INNINGS_ORDER) -> DataFrame:
+    """Running score, wickets and position of every delivery of a known match.
 
-    ``order`` replaces the leading (over_num, ball) of the innings order, for
-    example ("ball", "over_num") to order by the ball number first.
+    A delivery counts once for each of its ``copies``; these become rows only
+    after the window, so a match id repeated many times does not swell its innings.
     """
-    keys = INNINGS_ORDER if order is None else list(order) + [c for c in INNINGS_ORDER if c not in order]
-    w = innings_window(order=keys)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = joined.select(
+    upto = innings_window(order=order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copies, later = F.col("copies"), F.col("later")  # later: copies that follow this one
+    totals = joined.select(
+        "*",
+        F.sum(F.col("total_runs") * copies).over(upto).alias("runs"),
+        F.sum(F.col("is_wicket") * copies).over(upto).alias("wickets"),
+        F.sum(copies).over(upto).alias("balls"),
+    )
+    return totals.withColumn("later", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).select(
+        *STG_DELIVERIES_COLUMNS,
+        *MATCH_ATTRIBUTES,
+        (F.col("runs") - F.coalesce("total_runs", F.lit(0)) * later).alias("runs_so_far"),
+        (F.col("wickets") - F.coalesce("is_wicket", F.lit(0)) * later).alias("wickets_fallen"),
+        (F.col("balls") - later).alias("ball_number"),
+    )
+
+
+def with_state_in_pieces(rows: DataFrame, order=INNINGS_ORDER) -> DataFrame:
+    """The same columns for deliveries without a match id, which form one innings per innings number.
+
+    Totals run within each piece (rows that agree in the first two columns of
+    the order, as over and ball) and start from those of the earlier pieces, a
+    small table, so no task holds the whole innings.
+    """
+    pieced = rows.withColumn("piece", F.struct("inning", *order[:2]))
+    inside = innings_window(["piece"], order[2:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = innings_window(["piece.inning"], [f"piece.{c}" for c in order[:2]]).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieced.groupBy("piece").agg(
+        F.sum("total_runs").alias("runs"), F.sum("is_wicket").alias("wickets"), F.count(F.lit(1)).alias("balls")
+    )
+    earlier = pieces.select("piece", *[F.sum(c).over(before).alias(f"{c}_before") for c in ("runs", "wickets", "balls")])
+    totals = pieced.select(
+        "*",
+        F.sum("total_runs").over(inside).alias("runs"),
+        F.sum("is_wicket").over(inside).alias("wickets"),
+        F.count(F.lit(1)).over(inside).alias("balls"),
+    ).join(earlier, "piece", "left")
+
+    def total(name):
+        here, so_far = F.col(name), F.col(f"{name}_before")
+        return F.coalesce(here + so_far, here, so_far)
+
+    return totals.select(
         *STG_DELIVERIES_COLUMNS,
         *MATCH_ATTRIBUTES,
-        F.sum("total_runs").over(upto).alias("runs_so_far"),
-        F.sum("is_wicket").over(upto).alias("wickets_fallen"),
-        F.row_number().over(w).cast("long").alias("ball_number"),
+        total("runs").alias("runs_so_far"),
+        total("wickets").alias("wickets_fallen"),
+        total("balls").alias("ball_number"),
     )
-    return add_chase_state(staged, innings_balls, pressure_rate)
 
 
 def add_chase_state(staged: DataFrame, innings_balls: int = 120, pressure_rate: int = 10) -> DataFrame:
@@ -103,107 +137,23 @@ def add_chase_state(staged: DataFrame, innings_balls: int = 120, pressure_rate:
     )
 
 
-# A real innings has a few hundred deliveries; an innings group beyond this
-# many joined rows is a data fault (a hot null key, a match id repeated many
-# times) and is computed over by over instead of in one task.
-HOT_INNINGS_ROWS = 100_000
-
-
-def largest_innings(deliveries: DataFrame, matches: DataFrame) -> int:
-    """Rows of the largest innings group after the match join (copies included).
-
-    Two narrow aggregates (a key scan of each table) and one number to the driver.
-    """
-    per_innings = deliveries.groupBy("match_id", "inning").agg(F.count(F.lit(1)).alias("n"))
-    copies = matches.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("k")
-    )
-    sized = per_innings.join(copies, "match_id", "left").select(
-        (F.col("n") * F.coalesce(F.col("k"), F.lit(1))).alias("rows")
-    )
-    return sized.agg(F.max("rows")).first()[0] or 0
-
-
 def build_context(
     deliveries: DataFrame,
     matches: DataFrame,
     innings_balls: int = 120,
     pressure_rate: int = 10,
     order=None,
-    hot_innings_rows: int = HOT_INNINGS_ROWS,
 ) -> DataFrame:
     """The context table from staged deliveries and staged matches.
 
-    One window per innings when every innings group is of real size; the
-    over-by-over plan when some group exceeds ``hot_innings_rows`` (checked
-    first with a cheap key scan; pass None to skip the check).
-    """
-    joined = join_match_attributes(deliveries, matches)
-    if order is None and hot_innings_rows is not None:
-        if largest_innings(deliveries, matches) > hot_innings_rows:
-            return with_innings_state_by_over(joined, innings_balls, pressure_rate)
-    return with_innings_state(joined, innings_balls, pressure_rate, order)
-
-
-def with_innings_state_by_over(
-    joined: DataFrame,
-    innings_balls: int = 120,
-    pressure_rate: int = 10,
-) -> DataFrame:
-    """The same running state, computed so that no innings needs a single task.
-
-    Identical rows are first counted (partial aggregation collapses copies
-    before any shuffle), running totals are taken within each over, and each
-    over is offset by the totals of the innings' earlier overs (a small
-    table).  Copies are then expanded with their positions.  A hot innings,
-    such as many rows sharing a null match_id or a match id repeated many
-    times in the match table, is spread over its overs and compressed by its
-    copies instead of being sorted in one task.
+    ``order`` replaces the leading (over_num, ball) of the innings order, for
+    example ("ball", "over_num") to order by the ball number first.
     """
-    cols = STG_DELIVERIES_COLUMNS + MATCH_ATTRIBUTES
-    distinct_rows = joined.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    runs = F.col("total_runs")
-    wk = F.col("is_wicket")
-    m = F.col("_mult")
-    weighted = distinct_rows.select(
-        *cols, "_mult",
-        (F.coalesce(runs, F.lit(0)) * m).alias("_r"),
-        F.when(runs.isNotNull(), m).otherwise(F.lit(0)).alias("_rn"),
-        (F.coalesce(wk, F.lit(0)) * m).alias("_w"),
-        F.when(wk.isNotNull(), m).otherwise(F.lit(0)).alias("_wn"),
-    )
-    over_key = INNINGS_KEY + ["over_num"]
-    in_over = Window.partitionBy(*over_key).orderBy(
-        *[F.col(c).asc_nulls_first() for c in INNINGS_ORDER[1:]]
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    within = weighted.select(
-        "*",
-        *[F.coalesce(F.sum(c).over(in_over), F.lit(0)).alias(f"{c}_in") for c in ("_r", "_rn", "_w", "_wn", "_mult")],
-    )
-    overs = weighted.groupBy(*over_key).agg(
-        *[F.sum(c).alias(f"{c}_o") for c in ("_r", "_rn", "_w", "_wn", "_mult")]
-    )
-    earlier = Window.partitionBy(*INNINGS_KEY).orderBy(F.col("over_num").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = overs.select(
-        *[F.col(k).alias(f"_k_{k}") for k in over_key],
-        *[F.coalesce(F.sum(f"{c}_o").over(earlier), F.lit(0)).alias(f"{c}_off") for c in ("_r", "_rn", "_w", "_wn", "_mult")],
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in over_key]
-    placed = within.join(offsets, cond, "inner")
-    i = F.col("_i")
-
-    def running(total, known, value):
-        before = F.col(f"{total}_off") + F.col(f"{total}_in")
-        seen = F.col(f"{known}_off") + F.col(f"{known}_in") + F.when(value.isNotNull(), i).otherwise(F.lit(0))
-        return F.when(seen > 0, before + F.coalesce(value, F.lit(0)) * i)
-
-    expanded = placed.select("*", F.explode(F.sequence(F.lit(1).cast("long"), m)).alias("_i"))
-    staged = expanded.select(
-        *cols,
-        running("_r", "_rn", runs).cast("long").alias("runs_so_far"),
-        running("_w", "_wn", wk).cast("long").alias("wickets_fallen"),
-        (F.col("_mult_off") + F.col("_mult_in") + i).cast("long").alias("ball_number"),
-    )
-    return add_chase_state(staged, innings_balls, pressure_rate)
+    keys = INNINGS_ORDER if order is None else list(order) + [c for c in INNINGS_ORDER if c not in order]
+    known = F.col("match_id").isNotNull()
+    no_match = [F.lit(None).cast(matches.schema[c].dataType).alias(c) for c in MATCH_ATTRIBUTES]
+    unknown = with_state_in_pieces(deliveries.filter(~known).select(*STG_DELIVERIES_COLUMNS, *no_match), keys)
+    # With a constant null as their id, a filter or join on match_id drops this part of the plan.
+    unknown = unknown.withColumn("match_id", F.lit(None).cast("long"))
+    state = with_innings_state(join_match_attributes(deliveries.filter(known), matches), keys).unionByName(unknown)
+    return add_chase_state(state, innings_balls, pressure_rate)

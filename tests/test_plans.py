@@ -8,9 +8,10 @@ def _plan(df) -> str:
 
 
 def test_context_has_one_window_and_no_python(spark, sf001):
-    plan = _plan(jobs.graph(spark, sf001).context)
-    assert plan.count("Window [") == 1
-    assert "Python" not in plan
+    context = jobs.graph(spark, sf001).context
+    assert "Python" not in _plan(context)
+    # Deliveries without a match id have windows of their own.
+    assert _plan(context.filter("match_id IS NOT NULL")).count("Window [") == 1
 
 
 def test_marts_run_without_python(spark, sf001):
