@@ -224,7 +224,8 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.delivery_rule_violations(read_deliveries_raw(spark, data_dir))
+    """Written to a quarantine table of its own and read back."""
+    return _refresh(spark, "deliveries_quarantine", quality.delivery_rule_violations(read_deliveries_raw(spark, data_dir)))
 
 
 # ------------------------------------------------------ stored, approximate, graph
@@ -234,13 +235,15 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         read_matches_raw(spark, data_dir),
         read_deliveries_raw(spark, data_dir),
-        run_folder(spark, "build_all_models"),
+        f"{shared_root(spark)}/crease/build_all_models",
     )
 
 
-def merge_matches_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_matches_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge into the match table in ``output``, by default a new one."""
     return merge.merge_matches_by_id(
-        spark, graph(spark, data_dir).stg_matches, run_folder(spark, "merge_matches_by_id")
+        spark, graph(spark, data_dir).stg_matches, output or run_folder(spark, "merge_matches_by_id"),
+        raw=read_matches_raw(spark, data_dir),
     )
 
 
@@ -263,38 +266,42 @@ def partnership_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- live feed
+#
+# A streaming job given an ``output`` folder keeps its table and checkpoint
+# there, and a later call with the same folder resumes it.  Without one, each
+# call starts afresh in a new folder.
 
 def _feed_file(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/delivery_feed.parquet"
 
 
-def _stream_dirs(spark: SparkSession, job: str):
-    run = run_folder(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, output: str | None):
+    run = output.rstrip("/") if output else run_folder(spark, job)
     return f"{run}/table", f"{run}/checkpoint"
 
 
-def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "feed_dedupe")
+def feed_dedupe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "feed_dedupe", output)
     return feed.dedupe_feed(spark, _feed_file(data_dir), out, ck)
 
 
-def live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "live_scoreboard")
+def live_scoreboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "live_scoreboard", output)
     return feed.live_scoreboard(spark, _feed_file(data_dir), out, ck)
 
 
-def live_innings_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "live_innings_state")
+def live_innings_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "live_innings_state", output)
     return feed.live_innings_state(spark, _feed_file(data_dir), out, ck)
 
 
-def live_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "live_pressure_alerts")
+def live_pressure_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "live_pressure_alerts", output)
     return feed.live_pressure_alerts(spark, _feed_file(data_dir), graph(spark, data_dir).stg_matches, out, ck)
 
 
-def feed_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "feed_event_windows")
+def feed_event_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "feed_event_windows", output)
     return feed.feed_event_windows(spark, _feed_file(data_dir), out, ck)
 
 
@@ -306,14 +313,14 @@ def feed_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.feed_archive_reconcile(read_delivery_feed(spark, data_dir), read_deliveries_raw(spark, data_dir))
 
 
-def streaming_context_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_folder(spark, "streaming_context_append")
+def streaming_context_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "streaming_context_append", output)
     return stream_ctx.stream_context(
         spark,
         f"{data_dir.rstrip('/')}/deliveries_raw.parquet",
         read_matches_raw(spark, data_dir),
-        f"{run}/tables",
-        f"{run}/checkpoint",
+        out,
+        ck,
     )
 
 

@@ -51,7 +51,7 @@ def _settled(edges: DataFrame) -> bool:
     return forked.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
@@ -59,12 +59,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     e = materialize(edges.filter(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).distinct())
-    for _ in range(max_rounds):
-        if _settled(e):
-            break
+    while not _settled(e):
         e = materialize(small_star(large_star(e)))
-    else:
-        raise RuntimeError("connected components did not settle")
     labels = e.select(F.col("src").alias("_n"), F.col("dst").alias("component"))
     out = nodes.join(labels, nodes["node"] == labels["_n"], "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")

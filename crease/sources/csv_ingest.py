@@ -7,6 +7,9 @@ breaks (RFC 4180), so the reader runs in multi-line mode: each file is one
 read task, and a large load should arrive as many files.
 """
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,33 @@ from crease.sources.schemas import DELIVERIES_RAW, MATCHES_RAW
 from crease.sources.store import VersionedTables, new_version
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their header line.
+
+    Spark takes the columns of all files from the header of the first, so
+    files that order them differently must be read apart.  Finding the
+    headers scans the files once as text; one line a file is gathered.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in r["files"]] for r in groups.orderBy("header").collect()]
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV files with a header row into ``schema``, matching columns by name."""
+    """Read CSV files with a header row into ``schema``, matching each file's columns by name."""
+    groups = files_by_header(spark, path)
+    parts = [_read_alike(spark, files, schema) for files in groups] or [_read_alike(spark, path, schema)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_alike(spark: SparkSession, path: str | list[str], schema) -> DataFrame:
+    """As read_csv_by_header, for files that share one header."""
     text = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -22,8 +22,9 @@ COMMIT_MARKER = "_COMMITTED"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    Only a local-mode session without the setting gets a fresh local folder
-    (as in tests); a cluster session without it is refused.
+    Without the setting it is the folder given to ``setCheckpointDir``.  A
+    local-mode session that has neither gets a fresh local folder, once; a
+    cluster session is refused.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -32,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]  # Spark adds a folder of its own
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")

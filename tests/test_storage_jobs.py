@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from crease import jobs
 from crease.operators.merge import merge_matches_by_id
 from crease.plans.build import MODEL_NAMES, build_all_models
-from crease.sources.csv_ingest import ingest_raw_csv
+from crease.sources.csv_ingest import ingest_raw_csv, read_csv_by_header
 from crease.sources.raw import read_deliveries_raw, read_matches_raw
-from crease.sources.store import VersionedTables
+from crease.sources.schemas import MATCHES_RAW
+from crease.sources.store import VersionedTables, shared_root
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -103,3 +104,43 @@ def test_csv_round_trip_keeps_every_value(spark, odd_dir):
     got_d = tables.read("deliveries_raw")
     want_d = blank_to_null(deliveries)
     assert got_d.exceptAll(want_d).count() == 0 and want_d.exceptAll(got_d).count() == 0
+
+
+def test_csv_files_may_order_their_columns_differently(spark, odd_dir):
+    folder = _fresh(spark, "csv order")
+    matches = read_matches_raw(spark, odd_dir).filter("id IS NOT NULL")
+    even, uneven = matches.filter("id % 2 = 0"), matches.filter("id % 2 != 0")
+    write_csv(even, f"{folder}/m/a")
+    write_csv(uneven.select(*reversed(matches.columns)), f"{folder}/m/b")
+    loaded = read_csv_by_header(spark, f"{folder}/m/*", MATCHES_RAW)
+    assert loaded.count() == matches.count()
+    key = ["id", "venue", "team1", "team2", "date"]
+    assert loaded.select(*key).exceptAll(matches.select(*key)).count() == 0
+
+
+def test_second_build_replaces_the_first(spark, sf001):
+    tables = VersionedTables(spark, f"{shared_root(spark)}/crease/build_all_models")
+    first = jobs.build_all_models(spark, sf001).collect()
+    version = tables.latest()
+    assert jobs.build_all_models(spark, sf001).collect() == first
+    assert tables.latest() > version
+
+
+def test_merge_keeps_the_raw_rows_it_sets_aside(spark, odd_dir):
+    store = _fresh(spark, "merge-raw")
+    table = jobs.merge_matches_by_id(spark, odd_dir, store)
+    raw = read_matches_raw(spark, odd_dir)
+    aside = VersionedTables(spark, store).read("quarantine_raw")
+    merged = table.select(F.col("match_id").alias("id"))
+    want = raw.join(merged, "id", "left_anti").select(*raw.columns).distinct()
+    assert want.count() > 0
+    assert aside.exceptAll(want).count() == 0 and want.exceptAll(aside).count() == 0
+
+
+def test_stopped_feed_job_resumes_in_its_folder(spark, sf001):
+    out = _fresh(spark, "feed")
+    first = jobs.feed_dedupe(spark, sf001, out).count()
+    read = [f for f in os.listdir(f"{out}/checkpoint/offsets") if f.isdigit()]
+    assert first > 0
+    assert jobs.feed_dedupe(spark, sf001, out).count() == first
+    assert [f for f in os.listdir(f"{out}/checkpoint/offsets") if f.isdigit()] == read  # nothing was read again
