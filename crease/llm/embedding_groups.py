@@ -30,6 +30,17 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def smallest_linked(linked: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest number that each row and each column of ``linked`` reaches by links, from their own numbers."""
+    top = np.iinfo(np.int64).max
+    while True:
+        next_a = np.minimum(group_a, np.where(linked, group_b, top).min(axis=1))
+        next_b = np.minimum(group_b, np.where(linked, next_a[:, None], top).min(axis=0))
+        if (next_a == group_a).all() and (next_b == group_b).all():
+            return group_a, group_b
+        group_a, group_b = next_a, next_b
+
+
 def _compare_blocks(least: float):
     """Link the vectors of two blocks: per vector its linked copies, and one edge to its group here."""
 
@@ -42,14 +53,7 @@ def _compare_blocks(least: float):
         linked = _unit(a["embedding"]) @ _unit(b["embedding"]).T >= least
         if one == two:
             np.fill_diagonal(linked, True)
-        group_a, group_b = a["node"].to_numpy(), b["node"].to_numpy()
-        top = np.iinfo(np.int64).max
-        while True:
-            next_a = np.minimum(group_a, np.where(linked, group_b, top).min(axis=1))
-            next_b = np.minimum(group_b, np.where(linked, next_a[:, None], top).min(axis=0))
-            if (next_a == group_a).all() and (next_b == group_b).all():
-                break
-            group_a, group_b = next_a, next_b
+        group_a, group_b = smallest_linked(linked, a["node"].to_numpy(), b["node"].to_numpy())
         out = pd.DataFrame({"node": a["node"], "links": linked @ b["copies"].to_numpy(), "root": group_a})
         if one != two:
             other = pd.DataFrame({"node": b["node"], "links": linked.T @ a["copies"].to_numpy(), "root": group_b})

@@ -75,6 +75,27 @@ def test_near_duplicates_equal_brute_force(table, odd_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
 
 
+def test_light_edits_of_one_text_are_grouped_as_by_brute_force(table, monkeypatch):
+    """Edits are like the original, but mostly not like each other (made up for the test)."""
+    monkeypatch.setattr("crease.llm.near_duplicates.BLOCK", 64)  # several blocks a list
+    rng = random.Random(11)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    rows = [(1000, " ".join(original))]
+    for i in range(300):
+        words = list(original)
+        for at in rng.sample(range(400), rng.randint(18, 26)):
+            words[at] = f"e{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: _shingles(t, 2) for i, t in rows}
+    group = {i: i for i in sets}
+    alike = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in alike):
+        for a, b in alike:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 100 < Counter(group.values()).most_common(1)[0][1] < len(rows)
+    assert {r.doc_id: r.component_id for r in near_duplicates(table(rows), width=2).collect()} == group
+
+
 def test_representatives_keep_columns(table):
     docs = table([(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (4, None)])
     kept = keep_representatives(docs)
