@@ -4,8 +4,8 @@ Sorting all suffixes of a large corpus at once needs many times its size.
 Here every window (the start of a suffix and its first ``WINDOW`` bytes) is
 assigned to a bucket by an anchor inside it that depends on its content
 alone, so equal windows share a bucket.  Buckets with one text are dropped,
-equal texts are collapsed, and each remaining bucket is suffix-sorted on its
-own: by the first bytes, with long ties resolved by the precomputed ranks of
+equal texts are collapsed, and buckets with very many texts are left to
+counts of hashes.  Each remaining bucket is suffix-sorted on its own: by the first bytes, with long ties resolved by the precomputed ranks of
 a difference-cover sample.  Neighbours in that order that agree in WINDOW
 bytes are repeated windows.
 """
@@ -16,7 +16,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.tables import stored, stored_by
@@ -35,8 +35,8 @@ SHIFT = np.array([
     for i in range(PERIOD)
 ])
 
-LARGE_BUCKET = 256  # texts; larger buckets are split by a longer common string
-PART = 16  # windows of a text that such a string is common to
+LARGE_BUCKET = 256  # texts; the windows of larger buckets are compared by hash
+PART = 16  # windows of a text that are compared as one first
 
 
 @lru_cache(maxsize=4)
@@ -238,11 +238,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     buckets = stored(texts.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1"), "text-buckets")
     chosen = stored(texts.select("bucket", "one.*").join(buckets, "bucket"), "chosen-texts")
     small = runs(_by_document(chosen.filter(F.col("texts") <= LARGE_BUCKET))).select("bucket", "id", "version", "low", "part")
-    large = _split_runs(runs(_by_document(chosen.filter(F.col("texts") > LARGE_BUCKET))))
+    counted = _repeated_by_hash(runs(_by_document(chosen.filter(F.col("texts") > LARGE_BUCKET))))
     tasks = max(1, chosen.count() // 4000)
-    sorted_ = small.unionByName(large).groupBy(F.pmod("bucket", F.lit(tasks))).applyInPandas(_sort_buckets, f"{place}, low long, high long")
+    sorted_ = small.groupBy(F.pmod("bucket", F.lit(tasks))).applyInPandas(_sort_buckets, f"{place}, low long, high long")
     return stored(
-        whole.unionByName(sorted_).groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("stretches")), "repeated",
+        whole.unionByName(sorted_).unionByName(counted).groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("stretches")), "repeated",
     )
 
 
@@ -251,22 +251,41 @@ def _by_document(anchors: DataFrame) -> DataFrame:
 
 
 def _split_runs(runs: DataFrame) -> DataFrame:
-    """Runs of large buckets in parts of at most PART windows, in buckets of their own.
-
-    Parts are counted from the anchor, and all windows of a part have a string
-    in common that is nearly as long as they are: it determines the bucket.
-    """
+    """Runs in parts of at most PART windows, counted from the anchor: a common passage gives equal parts in all runs."""
     last = F.col("high") - F.col("low") - 1  # the last window's place in the run
     steps = F.sequence(F.floor(F.greatest(F.lit(0), F.col("before") - last) / PART), F.floor(F.col("before") / PART))
     split = runs.withColumn("step", F.explode(steps)).withColumn("near", F.col("before") - PART * F.col("step"))
     since, until = F.greatest(F.lit(0), F.col("near") - PART + 1), F.least(last, "near")
-    common = F.substring("part", (F.col("near") + 1).cast("int"), F.lit(WINDOW - PART + 1))
     return split.select(
-        F.xxhash64("bucket", "step", common).alias("bucket"), "id", "version", (F.col("low") + since).alias("low"),
+        "id", "version", (F.col("low") + since).alias("low"),
         F.substring("part", (since + 1).cast("int"), (until - since + WINDOW).cast("int")).alias("part"),
     )
 
 
+def _repeated_by_hash(runs: DataFrame) -> DataFrame:
+    """id, version, low and high of what repeated windows cover in the runs of large buckets.
+
+    Equal parts are repeated as a whole, and one of them stands for all; of
+    the different parts, every window is counted by its hash.  No task holds
+    a bucket, however many texts share a passage.
+    """
+    place, key = ["id", "version", "low"], ["h1", "h2"]
+
+    def hashes(text: Column) -> list[Column]:
+        return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
+
+    parts = stored(_split_runs(runs).select("*", *hashes(F.col("part"))), "run-parts")
+    texts = stored(parts.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct(*place, "part")).alias("one")), "part-texts")
+    copied = parts.join(texts.filter("copies > 1").select(*key), key, "left_semi").select(*place, (F.col("low") + F.length("part")).alias("high"))
+    starts = F.explode(F.sequence(F.lit(0), F.length("one.part") - WINDOW)).alias("at")
+    windows = texts.select("copies", "one", starts).select(
+        "copies", "one.id", "one.version", (F.col("one.low") + F.col("at")).alias("low"), *hashes(F.substring(F.col("one.part"), F.col("at") + 1, F.lit(WINDOW))),
+    )
+    again = stored(windows.groupBy(*key).count().filter("count > 1").select(*key), "repeated-windows")
+    alone = windows.filter("copies = 1").join(again, key, "left_semi").select(*place, (F.col("low") + WINDOW).alias("high"))
+    return copied.unionByName(alone)
+
+
 def _merged(stretches) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for s in stretches if stretches is not None else ():

@@ -9,7 +9,7 @@ import numpy as np
 
 from crease.llm.embedding_groups import group_embeddings
 from crease.llm.near_duplicates import keep_representatives, near_duplicates
-from crease.llm.repeated_text import COVER, PERIOD, remove_repeated, repeated_windows
+from crease.llm.repeated_text import COVER, PERIOD, _sort_buckets, remove_repeated, repeated_windows
 
 
 def _texts():
@@ -55,6 +55,24 @@ def test_repeated_text_equals_brute_force(table, odd_rows):
     assert {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == expected
 
 
+def test_passage_in_many_surroundings_is_not_suffix_sorted(table, monkeypatch):
+    """One passage in many texts, some of which also share its surroundings (made up for the test)."""
+    monkeypatch.setattr("crease.llm.repeated_text.LARGE_BUCKET", 8)
+
+    def few_texts(part):
+        assert part.groupby("bucket").size().max() <= 8
+        return _sort_buckets(part)
+
+    monkeypatch.setattr("crease.llm.repeated_text._sort_buckets", few_texts)
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, before = letters(230), [letters(9) for _ in range(5)]
+    rows = [(i, letters(150) + before[i % 5] * (i % 3 > 0) + passage[: 200 + i % 31] + letters(150)) for i in range(60)]
+    expected = {i: x for (i, _), x in zip(rows, _without_repeats([t for _, t in rows]), strict=True)}
+    found = remove_repeated(table(rows)).collect()
+    assert {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == expected
+
+
 def _shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
