@@ -74,8 +74,8 @@ def group_embeddings(vectors: DataFrame, least: float = 0.98, cell_size: int = 2
     Equal vectors are collapsed first.  Centroids are fitted on at most
     ``max_fit`` vectors; every vector is assigned to its nearest cell.  A
     vector near a cell's border is also compared there: linked vectors lie
-    within d = sqrt(2 - 2 * least) of each other, and all but a vanishing
-    share of them within 5 * d / sqrt(dimensions) across a given border.
+    within sqrt(2 - 2 * least) of each other, so none is further from a
+    border that separates it from a linked one.
     Large cells are compared block by block, so no task holds a whole cell.
     """
     ship_package(vectors.sparkSession)
@@ -112,7 +112,7 @@ def group_embeddings(vectors: DataFrame, least: float = 0.98, cell_size: int = 2
             home = near.argmax(axis=1)
             apart = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 1e-12))[home]
             margin = (near[np.arange(len(x)), home][:, None] - near) / apart
-            reach = 5 * np.sqrt(2 - 2 * least) / np.sqrt(dims)
+            reach = np.sqrt(2 - 2 * least) + 1e-6  # for rounding
             close = (margin <= reach) & (np.arange(len(c)) < home[:, None])
             out[part.index] = [[int(h), *np.flatnonzero(m).tolist()] for h, m in zip(home, close, strict=True)]
         return out

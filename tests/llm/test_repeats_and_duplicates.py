@@ -139,3 +139,13 @@ def test_embedding_groups_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(100, 106))
     reach = np.linalg.matrix_power(linked.astype(float), 8) > 0
     assert [found[i].component_id for i in range(len(x))] == reach.argmax(axis=1).tolist()
+
+
+def test_embeddings_that_differ_along_few_dimensions_link_across_cells(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 256)) / np.arange(1, 257) ** 2
+    x = np.concatenate([x, x + rng.normal(size=x.shape) * 0.1 / np.arange(1, 257) ** 2])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in group_embeddings(rows, cell_size=30).collect()}
+    assert [found[i] for i in range(len(x))] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
