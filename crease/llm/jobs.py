@@ -51,7 +51,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string in the documents that looks like a credential, judged; the string itself is only shown as a digest."""
     found = secret_scan.scan(read_table(spark, data_dir, "documents"))
     return found.select(
-        "doc_id", "position", F.substring("value", 1, 4).alias("starts_with"), F.col("length").cast("int").alias("length"),
+        "doc_id", "position", F.substring("value", F.lit(1), F.least(F.lit(4), F.floor(F.col("length") / 4)).cast("int")).alias("starts_with"), F.col("length").cast("int").alias("length"),
         F.sha2("value", 256).alias("value_sha256"), F.round("probability", 4).alias("probability"), "secret",
     )
 

@@ -14,6 +14,9 @@ from crease.llm.text_stats import with_words
 
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}={0,2}"
 NAMED = "(?i)(passw(or)?d|passwd|secret|token|api[_-]?key|access[_-]?key|credential)"
+# A name, an assignment and an opening quote; then the value: up to the closing quote, or else to the next blank.
+ASSIGNED = NAMED.replace("(?i)", "").replace("(", "(?:") + "[\\w.\\[\\]-]*[\"'`)]*\\s*[:=]+>?\\s*[\"'`]?"
+ASSIGNED_VALUE = "(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|[^\\s\"'`]\\S*"
 KEY_FORMATS = "^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$"
 MASK = "[SECRET]"
 FEATURES = (
@@ -28,21 +31,47 @@ def common_words(docs: DataFrame, limit: int = 300) -> list[str]:
     return sorted(r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(limit).collect())
 
 
+def assigned_values(text: Column) -> Column:
+    """(position, last, value) of every value, of any length and characters, that is assigned to a credential's name.
+
+    position and last are the indexes of the value's first and last word.
+    """
+    found = f"(?is)\\G(.*?{ASSIGNED})({ASSIGNED_VALUE})"  # from match to match, so that the rest of a text is read once
+    leads, values = (F.regexp_extract_all(text, F.lit(found), F.lit(i)) for i in (1, 2))
+
+    def place(pairs, pair, i):
+        start = F.aggregate(F.slice(pairs, 1, i), F.length(pair["lead"]), lambda n, p: n + F.length(p["lead"]) + F.length(p["value"]))
+        at = F.regexp_count(F.substring(text, F.lit(1), start), F.lit("\\S+\\s"))
+        return F.struct(at.alias("position"), (at + F.regexp_count(pair["value"], F.lit("\\S\\s"))).alias("last"), pair["value"].alias("value"))
+
+    none = F.array().cast("array<struct<position:int,last:int,value:string>>")
+    # In an array of one, the pairs are extracted once and not again for each of them.
+    once = F.array(F.arrays_zip(leads.alias("lead"), values.alias("value")))
+    placed = F.flatten(F.transform(once, lambda pairs: F.transform(pairs, lambda pair, i: place(pairs, pair, i))))
+    return F.when(text.rlike(f"(?i){ASSIGNED}"), placed).otherwise(none)
+
+
 def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """doc_id, position (index of the word), value and FEATURES of every string that might be a secret.
 
-    Null, empty and short texts have none; repeated strings are one row each.
+    These are long runs of the characters that keys consist of, and whatever
+    is assigned to a credential's name.  Null and empty texts have none;
+    repeated strings are one row each.
     """
     spots = F.filter(
         F.transform("words", lambda w, i: F.when(F.length(w) >= 16, F.struct(i.alias("position"), w.alias("word")))),
         lambda x: x["word"].rlike(CANDIDATE),
     )
-    found = with_words(packed(docs)).select(F.col("row.doc_id").alias("doc_id"), "words", F.explode(spots).alias("spot"))
-    word, at = F.col("spot.word"), F.col("spot.position")
+    runs = F.flatten(F.transform(spots, lambda x: F.transform(
+        F.regexp_extract_all(x["word"], F.lit(f"({CANDIDATE})")), lambda v: F.struct(x["position"].alias("position"), x["position"].alias("last"), v.alias("value"))
+    )))
+    found = with_words(packed(docs)).select(F.col("row.doc_id").alias("doc_id"), "words", runs.alias("runs"), assigned_values(F.col("text")).alias("assigned"))
+    others = F.filter("runs", lambda r: ~F.exists("assigned", lambda x: r["position"].between(x["position"], x["last"]) & F.contains(x["value"], r["value"])))
+    found = found.select("doc_id", "words", F.explode(F.concat("assigned", others)).alias("spot"))
+    at = F.col("spot.position")
     found = found.select(
-        "doc_id", at.alias("position"), word.alias("word"),
-        F.concat_ws(" ", F.get("words", at - 2), F.get("words", at - 1)).alias("before"),
-        F.explode(F.regexp_extract_all(word, F.lit(f"({CANDIDATE})"))).alias("value"),
+        "doc_id", at.alias("position"), F.get("words", at).alias("word"),
+        F.concat_ws(" ", F.get("words", at - 2), F.get("words", at - 1)).alias("before"), "spot.value",
     )
     size = F.length("value")
     # A position where lower case, upper case, digits and signs meet.
@@ -66,13 +95,15 @@ def settled_label() -> Column:
     """1 or 0 for findings whose form settles the question, else null.
 
     1: the format of a known kind of key, or a mixed string under a
-    credential's name.  0, without such a name: letters alone, digits alone
-    (card and phone numbers), or a part of a path or address.
+    credential's name.  0: letters alone or a small number; without such a
+    name also digits alone (card and phone numbers), or a part of a path or
+    address.  Other short values and those with brackets, as in code, are open.
     """
+    mixed = F.col("value").rlike(f"^{CANDIDATE}$|^(?=.*[A-Za-z])(?=.*[0-9])[^\\s()<>\\[\\]{{}}]{{6,}}$")
     named = (F.col("named_before") + F.col("named_inside")) > 0
     return (
-        F.when(F.col("value").rlike(KEY_FORMATS) | (named & (F.col("digit_share") > 0.1)), 1)
-        .when(F.col("value").rlike("^[A-Za-z/_-]+$") | (F.col("value").rlike("^[0-9-]+$") & ~named) | ((F.col("in_path") == 1) & ~named), 0)
+        F.when(F.col("value").rlike(KEY_FORMATS) | (named & mixed & (F.col("digit_share") > 0.1)), 1)
+        .when(F.col("value").rlike("^[A-Za-z/_-]+$|^[0-9.,]{1,5}$") | (F.col("value").rlike("^[0-9-]+$") & ~named) | ((F.col("in_path") == 1) & ~named), 0)
     )
 
 
@@ -109,10 +140,18 @@ def scan(docs: DataFrame) -> DataFrame:
     return judge(found, found.withColumn("label", settled_label()))
 
 
+def _masked(text: Column, secret: Column) -> Column:
+    """text without the secret; one that may also be an ordinary word goes only where a credential's name precedes it."""
+    literal = F.concat(F.lit("\\Q"), F.replace(secret, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    named = F.regexp_replace(text, F.concat(F.lit(f"((?i:{ASSIGNED}))"), literal), F.lit(f"$1{MASK}"))
+    return F.when(secret.rlike(f"^{CANDIDATE}$"), F.replace(text, secret, F.lit(MASK))).otherwise(named)
+
+
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mask; all rows and columns stay."""
-    found = scan(docs).filter("secret").groupBy(F.col("doc_id").alias("_scanned")).agg(F.sort_array(F.collect_set("value"), False).alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit(MASK)))
+    """``docs`` with every secret in ``text`` replaced by a mask, the longest first; all rows and columns stay."""
+    secrets = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), False)
+    found = scan(docs).filter("secret").groupBy(F.col("doc_id").alias("_scanned")).agg(secrets.alias("_secrets"))
+    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: _masked(text, s["value"]))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text")
     joined = rows.join(found, F.col("doc_id") == F.col("_scanned"), "left").withColumn(
         "_text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)

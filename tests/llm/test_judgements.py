@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crease.llm import jobs
 from crease.llm.quality_rules import apply_rules, keep_good
 from crease.llm.revisits import canonical_url, resolve_revisits
-from crease.llm.secret_scan import mask_secrets
+from crease.llm.secret_scan import candidates, mask_secrets
 from crease.llm.tables import read_table
 from crease.llm.toxicity import GRAMMAR, INSULT, KINDS, NEGATION, REPORT, START, TARGET, WORD, learn_toxicity, score_toxicity
 
@@ -82,6 +82,18 @@ def test_secrets_are_masked_and_the_rest_stays(table, odd_rows):
     assert all(found[i] == t for i, t in odd_rows)
 
 
+def test_short_secrets_and_those_with_marks_are_masked_after_their_name(table):
+    # Credentials made up for the test.
+    short = ["password = hunter2!", "db_password: 'p@ss w0rd 77'", 'api_key="x9$Lq2"', "secret=Zk4!b7db7aa4a5fcc78305"]
+    plain = ["password: required", "the word hunter2! alone", "max_tokens = 512"]
+    rows = list(enumerate(f"some words {t} more words" for t in short * 5 + plain * 5))
+    masked = ["password = [SECRET]", "db_password: '[SECRET]'", 'api_key="[SECRET]"', "secret=[SECRET]"]
+    found = {r.doc_id: r.text for r in mask_secrets(table(rows)).collect()}
+    assert found == dict(enumerate(f"some words {t} more words" for t in masked * 5 + plain * 5))
+    places = {(r.doc_id, r.position) for r in candidates(table(rows[:4]), []).collect()}
+    assert places == {(0, 4), (1, 3), (2, 2), (3, 2)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: dt.datetime(2024, 1, 1, hour, 30)
     rows = [  # invented archive records
