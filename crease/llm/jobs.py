@@ -7,6 +7,7 @@ from crease.llm import quality_model, secret_scan, toxicity
 from crease.llm import quality_rules as rules
 from crease.llm.bpe_trie import encode_and_decode
 from crease.llm.embedding_groups import group_embeddings
+from crease.llm.lexical_search import search
 from crease.llm.near_duplicates import near_duplicates
 from crease.llm.packing import pack_documents
 from crease.llm.repeated_text import remove_repeated
@@ -78,3 +79,8 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated(docs, with_text=False).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the terms of each benchmark item."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
