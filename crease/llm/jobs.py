@@ -11,6 +11,7 @@ from crease.llm.lexical_search import search
 from crease.llm.near_duplicates import near_duplicates
 from crease.llm.packing import pack_documents
 from crease.llm.repeated_text import remove_repeated
+from crease.llm.source_divergence import source_divergence
 from crease.llm.tables import fold, read_table
 from crease.llm.text_stats import COUNTS
 from crease.llm.tokenizer_files import tokenizer_file
@@ -84,3 +85,8 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that best match the terms of each benchmark item."""
     return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source departs from other sources and from its language."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
