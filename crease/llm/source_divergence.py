@@ -12,10 +12,8 @@ their hash gives.  That table has a fixed size; where two prefixes share a
 bit, a rare one lives on for a level and then falls by its own count.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -29,44 +27,81 @@ from crease.llm.text_blocks import byte_table, text_blocks
 from crease.session import ship_package
 
 TERM_BYTES = byte_table(b"")
-FIRST_LEVEL = 4  # bytes of the first prefixes; each level doubles them
+FIRST_LEVEL = 8  # bytes of the first prefixes; each level doubles them
+BLOCK_BYTES = 4_000_000
+FILLED = np.array([0] + [(1 << 64) - (1 << 64 - 8 * n) for n in range(1, 9)], np.uint64)  # masks of the first n of eight bytes
 TABLE_BITS = 1 << 27  # 16 MB
 PIECE_BITS = 1 << 20
 SCALE = 1_000_000_000  # of the terms' shares
 
 
+def _prefixes(data: bytes, start: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
+    """The first ``length`` bytes of each term as columns of eight, with zeros past its end."""
+    eight = np.ndarray(len(data) + length - 7, ">u8", data + bytes(length), strides=(1,))
+    return np.stack([eight[start + i] & FILLED[np.clip(size - i, 0, 8)] for i in range(0, length, 8)])
+
+
+def _places(seed: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    """The bit of each prefix in the table; ``seed`` stands for its language."""
+    out = seed.astype(np.uint64)
+    for column in prefixes:
+        out = (out ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return (out % np.uint64(TABLE_BITS)).astype(np.int64)
+
+
+def _seeds(langs: Iterable[str]) -> np.ndarray:
+    return np.array([crc32(x.encode()) for x in langs], np.int64)
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start, and the end."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])) if len(values) else np.zeros(1, np.int64)
+
+
 def _refine(length: int, table):
-    """Terms of up to ``length`` bytes, and the prefixes of longer ones, in every document.
+    """Documents and occurrences, by source, of the terms of up to ``length`` bytes and of the prefixes of longer ones.
 
-    Only terms whose shorter prefix is in the table of survivors count.
+    After the first level only terms longer than the level before count, and
+    only if their shorter prefix is in the table of survivors.
     """
-    before = length // 2
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alive = table.value if table else None
-        for rows, data, starts in text_blocks(batches):
+        for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
             data = data.translate(TERM_BYTES)
-            seeds = [crc32(lang.encode()) for lang in rows.column("lang").to_pylist()]
-            terms, counts, prefixes, sizes = [], [], [], []
-            for seed, low, high in zip(seeds, starts.tolist(), starts[1:].tolist()):
-                held = Counter(data[low:high].split())
-                if alive:
-                    held = {t: n for t, n in held.items() if len(t) > before and alive[(h := crc32(t[:before], seed) % TABLE_BITS) >> 3] >> (h & 7) & 1}
-                done = [t for t in held if len(t) <= length]
-                more = {t[:length] for t in held if len(t) > length}
-                terms.append(done)
-                counts.append(map(held.__getitem__, done))
-                prefixes.append(more)
-                sizes.append((len(done), len(more)))
-            sizes = np.array(sizes).T
-            row = pa.array(np.concatenate([np.repeat(np.arange(len(seeds)), n) for n in sizes]))
-            n_done, n_more = sizes.sum(axis=1)
-            source = rows.column("source").take(row[:n_done])
+            gap = np.frombuffer(data, np.uint8) == 32
+            edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+            low, size = edge[::2], edge[1::2] - edge[::2]
+            if table:
+                longer = size > length // 2
+                low, size = low[longer], size[longer]
+            text = np.searchsorted(starts, low, side="right") - 1
+            prefixes = _prefixes(data, low, size, length)
+            if table:
+                place = _places(_seeds(rows.column("lang").to_pylist())[text], prefixes[: length // 16])
+                alive = np.flatnonzero(np.frombuffer(table.value, np.uint8)[place >> 3] >> (place & 7) & 1)
+                low, size, text, prefixes = low[alive], size[alive], text[alive], prefixes[:, alive]
+            term = (size > length).astype(np.int64)
+            for column in prefixes:
+                term = pd.factorize(term + 2 * len(low) * pd.factorize(column)[0])[0]
+            # Occurrences to documents, then to sources: equal neighbours after sorting.
+            held = np.sort(term * len(rows) + text)
+            at = _runs(held)
+            n, term_, text_ = np.diff(at), *np.divmod(held[at[:-1]], len(rows))
+            source = pd.DataFrame({c: rows.column(c).to_pylist() for c in ("lang", "source")}).groupby(["lang", "source"]).ngroup().to_numpy()
+            used = term_ * len(rows) + source[text_]
+            order = np.argsort(used, kind="stable")
+            at = _runs(used[order])
+            first = order[at[:-1]]
+            example = np.zeros(len(low), np.int64)
+            example[term] = np.arange(len(low))
+            example = example[term_[first]]
+            ends = low + np.minimum(size, length)
+            found = [data[a:b] for a, b in zip(low[example].tolist(), ends[example].tolist())]
+            row = pa.array(text_[first])
             yield pa.RecordBatch.from_arrays([
-                rows.column("lang").take(row), pa.concat_arrays([source, pa.nulls(n_more, source.type)]),
-                pa.array(chain(*terms, *prefixes), pa.binary(), size=len(row)),
-                pa.array(chain(*counts, np.zeros(n_more, np.int64)), pa.int64(), size=len(row)),
-            ], ["lang", "source", "term", "n"])
+                rows.column("lang").take(row), rows.column("source").take(row), pa.array(size[example] > length), pa.array(found, pa.binary()),
+                pa.array(np.diff(at)), pa.array(np.add.reduceat(n[order], at[:-1]) if len(n) else n),
+            ], ["lang", "source", "open", "term", "docs", "n"])
 
     return run
 
@@ -76,31 +111,34 @@ def _survivor_table(prefixes: DataFrame) -> bytes:
 
     def places(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.DataFrame({"place": [crc32(t, crc32(lang.encode())) % TABLE_BITS for lang, t in zip(part["lang"], part["term"])]}, dtype="int64")
+            data = np.frombuffer(b"".join(part["term"]), ">u8").reshape(len(part), -1)
+            yield pd.DataFrame({"place": _places(_seeds(part["lang"]), data.T)})
 
     def piece(part: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(PIECE_BITS, np.uint8)
         bits[part["place"] % PIECE_BITS] = 1
         return pd.DataFrame({"piece": [part["place"].iloc[0] // PIECE_BITS], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    places_ = prefixes.select("lang", "term").mapInPandas(places, "place long").distinct()
-    found = {r.piece: r.bits for r in places_.groupBy(F.floor(F.col("place") / PIECE_BITS)).applyInPandas(piece, "piece long, bits binary").collect()}
+    placed = prefixes.select("lang", "term").mapInPandas(places, "place long").distinct()
+    found = {r.piece: r.bits for r in placed.groupBy(F.floor(F.col("place") / PIECE_BITS)).applyInPandas(piece, "piece long, bits binary").collect()}
     return b"".join(found.get(i, bytes(PIECE_BITS // 8)) for i in range(TABLE_BITS // PIECE_BITS))
 
 
 def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
-    """lang, source, term and n (occurrences) of the terms that at least ``least`` documents of the language hold."""
+    """lang, term, n (occurrences) and ``held`` (source and n) of the terms that at least ``least`` documents of the language hold."""
     spark = docs.sparkSession
     length, table, found = FIRST_LEVEL, None, []
     while True:
-        level = docs.mapInArrow(_refine(length, table), "lang string, source string, term binary, n long")
-        level = stored(level.groupBy("lang", "source", "term").agg(F.count("*").alias("docs"), F.sum("n").alias("n")), "term-level")
-        complete = level.filter("source is not null")
-        enough = complete.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least)
-        found.append(complete.join(enough, ["lang", "term"], "left_semi").select("lang", "source", F.col("term").cast("string").alias("term"), "n"))
-        survivors = level.filter((F.col("docs") >= least) & F.col("source").isNull())
+        level = docs.mapInArrow(_refine(length, table), "lang string, source string, open boolean, term binary, docs long, n long")
+        level = level.groupBy("lang", "source", "open", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+        level = level.groupBy("lang", "open", "term").agg(
+            F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("held")
+        )
+        level = stored(level.filter(F.col("docs") >= least), "term-level")
+        found.append(level.filter("not open").select("lang", F.col("term").cast("string").alias("term"), "n", "held"))
+        survivors = level.filter("open")
         if not survivors.limit(1).count():
-            return stored(reduce(DataFrame.unionByName, found), "kept-terms")
+            return reduce(DataFrame.unionByName, found)
         table = spark.sparkContext.broadcast(_survivor_table(survivors))
         length *= 2
 
@@ -171,15 +209,15 @@ def source_divergence(docs: DataFrame, least: int = 3, top: int = 200) -> DataFr
     ship_package(docs.sparkSession)
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     terms = kept_terms(docs, least)
-    whole = stored(terms.groupBy("lang", "term").agg(F.sum("n").alias("all_n")), "language-terms")
-    languages = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_n").alias("all_total"))
-    totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("all_total"))
+    uses = terms.select("lang", "term", F.col("n").alias("all_n"), F.inline("held"))
+    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left").fillna(0)
     none = F.when(F.col("terms") > 0, _share(F.lit(0).cast("long"), F.col("total"), F.col("terms"))).otherwise(1)
     groups = stored(groups.withColumn("none", none), "source-totals")
     p = _share(F.col("n"), F.col("total"), F.col("terms")).alias("p")
     q = _share(F.col("all_n"), F.col("all_total"), F.col("terms")).alias("q")
-    shares = stored(terms.join(groups, ["lang", "source"]).join(whole, ["lang", "term"]).select("lang", "source", "term", "none", p, q), "term-shares")
+    shares = stored(uses.join(groups, ["lang", "source"]).select("lang", "source", "term", "none", p, q), "term-shares")
     more = shares.filter("p > q").select("lang", "source", F.col("term").alias("item"), _gap(F.col("p"), F.col("q")).alias("value"))
     pairs = stored(_pair_gaps(shares, groups), "source-pairs")
     return _ranked(pairs, "pair").unionByName(_ranked(more, "term").filter(F.col("rank") <= top))
