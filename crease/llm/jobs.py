@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crease.llm import quality_model, secret_scan, toxicity
 from crease.llm import quality_rules as rules
 from crease.llm.bpe_trie import encode_and_decode
+from crease.llm.copied_passages import remove_copied
 from crease.llm.embedding_groups import group_embeddings
 from crease.llm.lexical_search import search
 from crease.llm.near_duplicates import near_duplicates
@@ -90,3 +91,8 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vocabulary of each source departs from other sources and from its language."""
     return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that an earlier one has too."""
+    return remove_copied(read_table(spark, data_dir, "documents"), with_text=False).drop("kept_text")

@@ -22,32 +22,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.llm.bit_tables import bit_table, is_set
 from crease.llm.tables import stored
-from crease.llm.text_blocks import byte_table, text_blocks
+from crease.llm.text_blocks import byte_table, eight_bytes, mixed, runs_of_text, text_blocks
 from crease.session import ship_package
 
 TERM_BYTES = byte_table(b"")
 FIRST_LEVEL = 8  # bytes of the first prefixes; each level doubles them
-BLOCK_BYTES = 4_000_000
-FILLED = np.array([0] + [(1 << 64) - (1 << 64 - 8 * n) for n in range(1, 9)], np.uint64)  # masks of the first n of eight bytes
+BLOCK_BYTES = 8_000_000
 TABLE_BITS = 1 << 27  # 16 MB
-PIECE_BITS = 1 << 20
 SCALE = 1_000_000_000  # of the terms' shares
 
 
 def _prefixes(data: bytes, start: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
     """The first ``length`` bytes of each term as columns of eight, with zeros past its end."""
-    eight = np.ndarray(len(data) + length - 7, ">u8", data + bytes(length), strides=(1,))
-    return np.stack([eight[start + i] & FILLED[np.clip(size - i, 0, 8)] for i in range(0, length, 8)])
+    data += bytes(length)
+    return np.stack([eight_bytes(data, start + i, size - i) for i in range(0, length, 8)])
 
 
-def _places(seed: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-    """The bit of each prefix in the table; ``seed`` stands for its language."""
-    out = seed.astype(np.uint64)
-    for column in prefixes:
-        out = (out ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return (out % np.uint64(TABLE_BITS)).astype(np.int64)
+def _hashes(seed: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    """A hash of each prefix; ``seed`` stands for its language."""
+    return reduce(mixed, prefixes, seed.astype(np.uint64))
 
 
 def _seeds(langs: Iterable[str]) -> np.ndarray:
@@ -68,17 +63,15 @@ def _refine(length: int, table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
             data = data.translate(TERM_BYTES)
-            gap = np.frombuffer(data, np.uint8) == 32
-            edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
-            low, size = edge[::2], edge[1::2] - edge[::2]
+            low, size = runs_of_text(data)
             if table:
                 longer = size > length // 2
                 low, size = low[longer], size[longer]
             text = np.searchsorted(starts, low, side="right") - 1
             prefixes = _prefixes(data, low, size, length)
             if table:
-                place = _places(_seeds(rows.column("lang").to_pylist())[text], prefixes[: length // 16])
-                alive = np.flatnonzero(np.frombuffer(table.value, np.uint8)[place >> 3] >> (place & 7) & 1)
+                before = _hashes(_seeds(rows.column("lang").to_pylist())[text], prefixes[: length // 16])
+                alive = np.flatnonzero(is_set(table.value, before))
                 low, size, text, prefixes = low[alive], size[alive], text[alive], prefixes[:, alive]
             term = (size > length).astype(np.int64)
             for column in prefixes:
@@ -106,22 +99,10 @@ def _refine(length: int, table):
     return run
 
 
-def _survivor_table(prefixes: DataFrame) -> bytes:
-    """The bits of the prefixes (lang, term); assembled in pieces, so its size alone bounds what the driver holds."""
-
-    def places(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            data = np.frombuffer(b"".join(part["term"]), ">u8").reshape(len(part), -1)
-            yield pd.DataFrame({"place": _places(_seeds(part["lang"]), data.T)})
-
-    def piece(part: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(PIECE_BITS, np.uint8)
-        bits[part["place"] % PIECE_BITS] = 1
-        return pd.DataFrame({"piece": [part["place"].iloc[0] // PIECE_BITS], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    placed = prefixes.select("lang", "term").mapInPandas(places, "place long").distinct()
-    found = {r.piece: r.bits for r in placed.groupBy(F.floor(F.col("place") / PIECE_BITS)).applyInPandas(piece, "piece long, bits binary").collect()}
-    return b"".join(found.get(i, bytes(PIECE_BITS // 8)) for i in range(TABLE_BITS // PIECE_BITS))
+def _survivor_hashes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        data = np.frombuffer(b"".join(part["term"]), ">u8").reshape(len(part), -1)
+        yield pd.DataFrame({"hash": _hashes(_seeds(part["lang"]), data.T).view(np.int64)})
 
 
 def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
@@ -139,7 +120,8 @@ def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
         survivors = level.filter("open")
         if not survivors.limit(1).count():
             return reduce(DataFrame.unionByName, found)
-        table = spark.sparkContext.broadcast(_survivor_table(survivors))
+        hashes = survivors.select("lang", "term").mapInPandas(_survivor_hashes, "hash long")
+        table = spark.sparkContext.broadcast(bit_table(hashes, TABLE_BITS))
         length *= 2
 
 

@@ -51,7 +51,6 @@ def test_divergence_equals_plain_counting(spark):
 
 def test_crowded_survivor_table_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(module, "TABLE_BITS", 16)
-    monkeypatch.setattr(module, "PIECE_BITS", 8)
     rows = _documents()
     docs = spark.createDataFrame(rows, "text string, lang string, source string")
     assert {tuple(r) for r in source_divergence(docs, top=6).collect()} == _expected(rows, 3, 6)
