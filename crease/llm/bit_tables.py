@@ -4,6 +4,9 @@ A value of the set always finds its bit; others may find one by chance, more
 often the fuller the table is.  So a table may only spare work.
 """
 
+import zlib
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +28,7 @@ def bit_table(hashes: DataFrame, n_bits: int) -> bytes:
     """A table of ``n_bits`` bits (a power of two, 8 at least) with those of every ``hash`` set.
 
     Pieces of the table are filled apart, and they alone reach the driver.
+    The result is compressed, since a table for few values is nearly empty.
     """
     size = min(PIECE, n_bits)
     places = hashes.select(F.pmod("hash", F.lit(n_bits).cast("long")).alias("place")).distinct()
@@ -32,10 +36,14 @@ def bit_table(hashes: DataFrame, n_bits: int) -> bytes:
     out = bytearray(n_bits // 8)
     for row in pieces.toLocalIterator():
         out[row.piece * size // 8 : (row.piece + 1) * size // 8] = row.bits
-    return bytes(out)
+    return zlib.compress(out, 1)
+
+
+_unpacked = lru_cache(maxsize=3)(zlib.decompress)  # kept between the tasks of a worker
 
 
 def is_set(table: bytes, hashes: np.ndarray) -> np.ndarray:
     """Whether the bit of each hash (unsigned) is set."""
+    table = _unpacked(table)
     place = (hashes & np.uint64(8 * len(table) - 1)).astype(np.int64)
     return (np.frombuffer(table, np.uint8)[place >> 3] >> (place & 7) & 1).astype(bool)

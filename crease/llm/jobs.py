@@ -95,4 +95,4 @@ def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages that an earlier one has too."""
-    return remove_copied(read_table(spark, data_dir, "documents"), with_text=False).drop("kept_text")
+    return remove_copied(read_table(spark, data_dir, "documents"), with_text=False)
