@@ -239,6 +239,34 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trusted_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build into ``output``, by default a folder of its own."""
+    return build.trusted_build(
+        spark, read_matches_raw(spark, data_dir), read_deliveries_raw(spark, data_dir),
+        output or f"{shared_root(spark)}/crease/trusted_build",
+    )
+
+
+def _stored_build(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """The folder of the stored build: ``output`` or a new one, where the models are built first if none are stored."""
+    root = output or run_folder(spark, "build_all_models")
+    if VersionedTables(spark, root).latest() is None:
+        build.build_all_models(spark, read_matches_raw(spark, data_dir), read_deliveries_raw(spark, data_dir), root)
+    return root
+
+
+def rebuild_marts(spark: SparkSession, data_dir: str, output: str | None = None, marts: list[str] | None = None) -> DataFrame:
+    """Rebuild the marts of the build stored in ``output`` without reading the raw tables."""
+    return build.rebuild_marts(spark, _stored_build(spark, data_dir, output), marts)
+
+
+def test_stored_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the data tests on the build stored in ``output``."""
+    tables = VersionedTables(spark, _stored_build(spark, data_dir, output))
+    version = tables.latest()
+    return quality.test_stored_tables(lambda name: tables.read(name, version))
+
+
 def merge_matches_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge into the match table in ``output``, by default a new one."""
     return merge.merge_matches_by_id(

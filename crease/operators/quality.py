@@ -5,6 +5,8 @@ Each check returns the rows that break its rule; an empty result passes.
 Only aggregated counts ever leave the executors.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +124,50 @@ def run_data_tests(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     return report.select("test", "failures", (F.col("failures") == 0).alias("passed"))
 
 
+STORED_TESTS = [
+    ("stg_matches", "match_id", "unique"),
+    ("stg_matches", "match_id", "not_null"),
+    ("stg_matches", "season", "not_null"),
+    ("stg_deliveries", "delivery_id", "unique"),
+    ("stg_deliveries", "delivery_id", "not_null"),
+    ("stg_deliveries", "match_id", "not_null"),
+    ("stg_deliveries", "match_id", "relationships"),
+    ("stg_deliveries", "match_phase", "accepted_values"),
+    ("int_match_context", "delivery_id", "unique"),
+    ("mart_death_bowling", "bowler", "unique"),
+    ("mart_pressure_batting", "batter", "unique"),
+    ("mart_venue_bias", "venue", "unique"),
+    ("mart_partnerships", "player_a,player_b", "unique"),
+    ("mart_var", "batter,season", "unique"),
+]
+
+
+def test_stored_tables(read) -> DataFrame:
+    """The failures of every test in STORED_TESTS; ``read`` gives a table by its name.
+
+    ``unique`` counts distinct keys without nulls that several rows hold,
+    ``not_null`` rows, ``accepted_values`` distinct values outside the three
+    phases, and ``relationships`` rows whose match_id no match row has.  A
+    test scans only the columns it needs.
+    """
+    def failures(table: str, column: str, test: str) -> DataFrame:
+        df, keys = read(table), column.split(",")
+        if test == "unique":
+            return df.dropna(subset=keys).groupBy(*keys).count().filter("count > 1")
+        if test == "not_null":
+            return df.filter(F.col(column).isNull())
+        if test == "accepted_values":
+            return check_accepted_values(df, column, PHASE_NAMES)
+        return df.filter(F.col(column).isNotNull()).join(read("stg_matches").select(column).distinct(), column, "left_anti")
+
+    reports = [
+        failures(*test).agg(F.count(F.lit(1)).alias("failures")).select(
+            *[F.lit(value).alias(name) for value, name in zip(test, ("table_name", "column_name", "test"))], "failures"
+        ) for test in STORED_TESTS
+    ]
+    return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)
+
+
 def _broken_rules(deliveries_raw: DataFrame) -> DataFrame:
     """Raw deliveries with an array of the names of the rules each row breaks."""
     c = F.col

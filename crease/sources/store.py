@@ -10,6 +10,7 @@ Scratch and output locations live under the session's
 ``spark.checkpoint.dir`` (a folder every executor can reach on a cluster).
 """
 
+import json
 import tempfile
 import time
 import uuid
@@ -71,6 +72,12 @@ class _FS:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def read(self, p: str) -> str:
+        source = self.fs.open(self.path(p))
+        text = self.jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        source.close()
+        return text
+
     def list_dirs(self, p: str):
         if not self.exists(p):
             return []
@@ -78,7 +85,11 @@ class _FS:
 
 
 class VersionedTables:
-    """A set of tables written together and committed as one version."""
+    """A set of tables written together and committed as one version.
+
+    A version may take over tables of an earlier one without copying them; its
+    commit marker then names the version that holds each.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -99,8 +110,15 @@ class VersionedTables:
         writer.parquet(path)
         return path
 
-    def commit(self, version: str) -> None:
-        self.fs.touch(f"{self.version_path(version)}/{COMMIT_MARKER}", version)
+    def commit(self, version: str, carried: dict[str, str] | None = None) -> None:
+        """Make the version the newest; ``carried`` gives the versions of tables it takes over."""
+        self.fs.touch(f"{self.version_path(version)}/{COMMIT_MARKER}", json.dumps(carried or {}))
+
+    def holder(self, name: str, version: str) -> str:
+        """The version whose folder holds the table as of ``version``."""
+        marker = f"{self.version_path(version)}/{COMMIT_MARKER}"
+        text = self.fs.read(marker) if self.fs.exists(marker) else ""
+        return json.loads(text).get(name, version) if text.startswith("{") else version
 
     def committed_versions(self):
         out = []
@@ -120,11 +138,11 @@ class VersionedTables:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.table_path(version, name))
+        return reader.parquet(self.table_path(self.holder(name, version), name))
 
     def has(self, name: str, version: str = None) -> bool:
         version = version or self.latest()
-        return version is not None and self.fs.exists(self.table_path(version, name))
+        return version is not None and self.fs.exists(self.table_path(self.holder(name, version), name))
 
 
 class KeyedLog:
