@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import graph as graph_ops
-from crease.operators import feed_reports, learning, merge, quality, ratings, readouts, scorecards, seasons, sketches
+from crease.operators import feed_reports, form, learning, merge, quality, ratings, readouts, scorecards, seasons, sketches
 from crease.plans import build, marts
 from crease.plans.models import ModelGraph
 from crease.streaming import context as stream_ctx
 from crease.streaming import feed
-from crease.sources.raw import read_deliveries_raw, read_delivery_feed, read_matches_raw
+from crease.sources.raw import read_deliveries_raw, read_delivery_feed, read_matches_raw, read_players
 from crease.sources.store import VersionedTables, new_version, run_folder, shared_root
 
 
@@ -383,6 +383,31 @@ def chase_outcome_by_target_band(spark: SparkSession, data_dir: str) -> DataFram
     return seasons.chase_outcome_by_target_band(graph(spark, data_dir).stg_matches)
 
 
+# ------------------------------------------------------------ form and credit
+
+def bowler_matchup_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.bowler_matchup_form(graph(spark, data_dir).stg_deliveries, read_players(spark, data_dir))
+
+
+def batter_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return form.batter_form(g.stg_deliveries, merge.unique_matches(g.stg_matches))
+
+
+def net_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return form.net_run_rate(merge.unique_matches(g.stg_matches), g.deliveries_raw)
+
+
+def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return form.win_probability_added(g.context, merge.unique_matches(g.stg_matches))
+
+
+def venue_grounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.venue_grounds(read_matches_raw(spark, data_dir))
+
+
 # ------------------------------------------------- mart steps before ranking
 
 def bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

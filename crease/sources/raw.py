@@ -24,3 +24,7 @@ def read_deliveries_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_delivery_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "delivery_feed")
+
+
+def read_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "players")

@@ -80,7 +80,12 @@ DELIVERY_FEED = StructType(
     )
 )
 
+PLAYERS = StructType(
+    _fields([("player_id", LongType()), ("name", StringType()), ("batting_hand", StringType()), ("bowling_style", StringType())])
+)
+
 RAW_SCHEMAS = {
+    "players": PLAYERS,
     "matches_raw": MATCHES_RAW,
     "deliveries_raw": DELIVERIES_RAW,
     "delivery_feed": DELIVERY_FEED,
