@@ -313,6 +313,11 @@ def feed_dedupe(spark: SparkSession, data_dir: str, output: str | None = None) -
     return feed.dedupe_feed(spark, _feed_file(data_dir), out, ck)
 
 
+def archive_live_balls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "archive_live_balls", output)
+    return feed.archive_live_balls(spark, _feed_file(data_dir), read_deliveries_raw(spark, data_dir), out, ck)
+
+
 def live_scoreboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     out, ck = _stream_dirs(spark, "live_scoreboard", output)
     return feed.live_scoreboard(spark, _feed_file(data_dir), out, ck)

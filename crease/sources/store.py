@@ -14,6 +14,7 @@ import json
 import tempfile
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -157,11 +158,12 @@ class KeyedLog:
 
     BATCH_COL = "_batch"
 
-    def __init__(self, spark: SparkSession, root: str, key, schema=None):
+    def __init__(self, spark: SparkSession, root: str, key, schema=None, partition_by=()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.schema = schema
+        self.partition_by = partition_by
         self.fs = _FS(spark, self.root)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
@@ -171,7 +173,7 @@ class KeyedLog:
         folder = f"{self.root}/batch={batch_id:012d}/v={version}"
         df.select(*df.columns, F.lit(batch_id).cast("long").alias(self.BATCH_COL)).write.mode(
             "errorifexists"
-        ).parquet(f"{folder}/rows")
+        ).partitionBy(*self.partition_by).parquet(f"{folder}/rows")
         self.fs.touch(f"{folder}/{COMMIT_MARKER}", version)
 
     def committed(self, before: int = None):
@@ -201,6 +203,8 @@ class KeyedLog:
             from pyspark.sql.types import LongType, StructField, StructType
 
             reader = reader.schema(StructType(list(self.schema.fields) + [StructField(self.BATCH_COL, LongType())]))
+        if self.partition_by:  # Spark reads partitioned folders with different roots one by one only
+            return reduce(DataFrame.unionByName, [reader.parquet(p) for p in paths])
         return reader.parquet(*paths)
 
     def current(self, before: int = None):
