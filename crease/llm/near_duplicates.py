@@ -239,6 +239,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
 
 
 def keep_representatives(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """docs with one document of each group of near duplicates, all columns kept."""
-    dropped = near_duplicates(docs, width, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """docs with one row of each group of near duplicates, the one with the smallest doc_id (null last); all columns stay.
+
+    Rows are told apart by a number of their own, so repeated and missing ids
+    are handled like any others, and repeated rows are duplicates too.
+    """
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = stored(docs.select(own.alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), width, percent)
+    ids = rows.select("number", F.struct(F.isnull("row.doc_id").alias("unknown"), F.col("row.doc_id").alias("id"), "number").alias("first"))
+    kept = groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number").groupBy("component_id").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -147,6 +147,7 @@ def pack_documents(
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
             out["doc_id"] = pd.array(doc_ids, dtype="Int64")[out["doc_id"].to_numpy(int)]
             yield out
+        word_cached.cache_clear()
 
     prompt = F.coalesce(F.col(prompt_tokens).cast("long"), F.lit(0)) if prompt_tokens else F.lit(0).cast("long")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), prompt.alias("prompt_tokens"))

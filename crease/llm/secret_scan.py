@@ -39,15 +39,28 @@ def assigned_values(text: Column) -> Column:
     found = f"(?is)\\G(.*?{ASSIGNED})({ASSIGNED_VALUE})"  # from match to match, so that the rest of a text is read once
     leads, values = (F.regexp_extract_all(text, F.lit(found), F.lit(i)) for i in (1, 2))
 
-    def place(pairs, pair, i):
-        start = F.aggregate(F.slice(pairs, 1, i), F.length(pair["lead"]), lambda n, p: n + F.length(p["lead"]) + F.length(p["value"]))
-        at = F.regexp_count(F.substring(text, F.lit(1), start), F.lit("\\S+\\s"))
-        return F.struct(at.alias("position"), (at + F.regexp_count(pair["value"], F.lit("\\S\\s"))).alias("last"), pair["value"].alias("value"))
+    def ends(before, text):
+        """Words that end in ``text``, the last character before it included."""
+        last = F.lit("") if before is None else F.coalesce(F.right(before, F.lit(1)), F.lit(""))
+        return F.regexp_count(F.concat(last, text), F.lit("\\S\\s"))
+
+    def placed_values(pairs):
+        """Words are counted once a piece of text and summed up from the start, so long texts take linear time."""
+        steps = F.transform(pairs, lambda pair, i: F.struct(
+            ends(F.get(pairs, i - 1)["value"], pair["lead"]).alias("lead"), ends(pair["lead"], pair["value"]).alias("value")
+        ))
+        sums = F.aggregate(steps, F.array().cast("array<int>"), lambda done, step: F.array_append(
+            done, F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + step["lead"] + step["value"]
+        ))
+        return F.transform(F.arrays_zip(pairs.alias("pair"), steps.alias("step"), sums.alias("sum")), lambda x: F.struct(
+            (x["sum"] - x["step"]["value"]).alias("position"),
+            (x["sum"] - x["step"]["value"] + ends(None, x["pair"]["value"])).alias("last"), x["pair"]["value"].alias("value"),
+        ))
 
     none = F.array().cast("array<struct<position:int,last:int,value:string>>")
     # In an array of one, the pairs are extracted once and not again for each of them.
     once = F.array(F.arrays_zip(leads.alias("lead"), values.alias("value")))
-    placed = F.flatten(F.transform(once, lambda pairs: F.transform(pairs, lambda pair, i: place(pairs, pair, i))))
+    placed = F.flatten(F.transform(once, placed_values))
     return F.when(text.rlike(f"(?i){ASSIGNED}"), placed).otherwise(none)
 
 
@@ -153,7 +166,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     found = scan(docs).filter("secret").groupBy(F.col("doc_id").alias("_scanned")).agg(secrets.alias("_secrets"))
     masked = F.aggregate("_secrets", F.col("text"), lambda text, s: _masked(text, s["value"]))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text")
-    joined = rows.join(found, F.col("doc_id") == F.col("_scanned"), "left").withColumn(
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_scanned")), "left").withColumn(
         "_text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)
     )
     return joined.select(*[(F.col("_text") if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])

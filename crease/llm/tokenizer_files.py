@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import SparkSession
 
-MAX_CACHED = 1_000_000
+MAX_CACHED = 300_000  # words, some 60 MB
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -88,5 +88,8 @@ class WordCachedTokenizer:
 
 @lru_cache(maxsize=1)
 def word_cached(source: str) -> WordCachedTokenizer:
-    """The tokenizer of this worker process, with the words it has seen in earlier tasks."""
+    """The tokenizer of this worker process, with the words it has seen.
+
+    A task clears it (``word_cached.cache_clear()``) when it ends, since idle workers keep their memory.
+    """
     return WordCachedTokenizer(source)

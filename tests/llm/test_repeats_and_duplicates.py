@@ -121,6 +121,13 @@ def test_representatives_keep_columns(table):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+def test_repeated_and_missing_ids_are_rows_of_their_own(table):
+    same, other = "a b c d e f g", "h i j k l m n"
+    docs = table([(1, same), (1, same), (1, other), (2, other), (None, same), (None, "o p q r s t"), (None, None), (None, None)])
+    kept = sorted(((r.doc_id, r.text) for r in keep_representatives(docs).collect()), key=str)
+    assert kept == sorted([(1, same), (1, other), (None, "o p q r s t"), (None, None), (None, None)], key=str)
+
+
 def test_empty_tables(table):
     assert near_duplicates(table([])).count() == 0
     assert remove_repeated(table([])).count() == 0
