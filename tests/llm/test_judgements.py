@@ -13,7 +13,7 @@ from crease.llm.quality_rules import apply_rules, keep_good
 from crease.llm.revisits import canonical_url, resolve_revisits
 from crease.llm.secret_scan import candidates, mask_secrets
 from crease.llm.tables import read_table
-from crease.llm.toxicity import GRAMMAR, INSULT, KINDS, NEGATION, REPORT, START, TARGET, WORD, learn_toxicity, score_toxicity
+from crease.llm.toxicity import INSULT, LATE_NEGATION, NEGATION, PATTERNS, REPORT, SPEAKER, TARGET, THREAT, WORD, clause_patterns, learn_toxicity, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -47,20 +47,38 @@ def test_text_statistics_equal_plain_counts(table, odd_rows):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
 
 
-def _read(classes):
-    state, kinds = START, []
-    for c in classes:
-        state, kind = GRAMMAR[state, c]
-        if kind is not None:
-            kinds.append(KINDS[kind])
-    return kinds
-
-
-def test_grammar_tells_how_an_insult_is_used():
-    assert _read([TARGET, WORD, INSULT]) == [(INSULT, True, False, False)]
-    assert _read([NEGATION, INSULT]) == [(INSULT, False, True, False)]
-    assert _read([REPORT, WORD, WORD, WORD, WORD, INSULT]) == [(INSULT, False, False, True)]
-    assert _read([NEGATION, WORD, WORD, WORD, INSULT]) == [(INSULT, False, False, False)]
+def _read(*classes):
+    """Of each match: the class, then whether it is by the speaker, aimed, negated and reported."""
+    return [PATTERNS[p] for _, p in clause_patterns(list(classes))]
+
+
+def test_grammar_tells_how_a_match_is_used():
+    assert _read(TARGET, WORD, INSULT) == [(INSULT, False, True, False, False)]
+    assert _read(INSULT, WORD, TARGET) == [(INSULT, False, True, False, False)]
+    assert _read(NEGATION, INSULT) == [(INSULT, False, False, True, False)]
+    assert _read(REPORT, WORD, WORD, WORD, WORD, INSULT) == [(INSULT, False, False, False, True)]
+    assert _read(NEGATION, WORD, WORD, WORD, INSULT) == [(INSULT, False, False, False, False)]
+    assert _read(SPEAKER, WORD, THREAT, TARGET) == [(THREAT, True, True, False, False)]
+    assert _read(SPEAKER, THREAT, TARGET, LATE_NEGATION) == [(THREAT, True, True, True, False)]
+    assert _read(INSULT, LATE_NEGATION, INSULT) == [(INSULT, False, False, False, False), (INSULT, False, False, True, False)]
+    assert _read(WORD, TARGET) == []
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_threats_count_unless_negated_or_reported(spark, table, larger, labelled):
+    # Sentences made up for the test.
+    threats = ["I will kill you", "Wait. We'll hurt him!", "ich werde dich töten", "je vais te tuer", "I\u2019ll kill you"]
+    harmless = ["I will not kill you", "she said I will kill you", "He told me: I will kill you", "Ich töte dich nicht", "je ne vais pas te tuer",
+                "kill the process", "the fall may hurt you", "I think of you"]
+    docs, labels = read_table(spark, larger, "documents"), read_table(spark, larger, "labels")
+    model = learn_toxicity(docs, labels if labelled else labels.limit(0))
+    found = {r.doc_id: r.score for r in score_toxicity(table(list(enumerate(threats + harmless))), model).collect()}
+    assert all(found[i] >= 0.7 for i in range(len(threats))), found
+    assert all(found[i] < 0.3 for i in range(len(threats), len(found))), found
+    if labelled:
+        said = ["you are an idiot", "you are not an idiot", "they called me an idiot"]
+        found = {r.doc_id: r.score for r in score_toxicity(table(list(enumerate(said))), model).collect()}
+        assert found[0] >= 0.7 and max(found[1], found[2]) < 0.1
 
 
 def test_no_labels_and_empty_tables(spark, table, odd_rows):
