@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.bit_tables import bit_table, is_set
-from crease.llm.tables import stored
+from crease.llm.tables import stored_by
 from crease.llm.text_blocks import eight_bytes, mixed, runs_of_text, text_blocks
 from crease.session import ship_package
 
@@ -195,7 +195,7 @@ def remove_copied(docs: DataFrame, with_text: bool = True) -> DataFrame:
 
     columns = "a long, b long, id long, version long, start int"
     windows = texts.mapInArrow(_windows(firsts, hits), columns).groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    windows = stored(windows.filter("first < last").drop("last"), "recurring-windows")
+    windows = stored_by(windows.filter("first < last").drop("last"), "recurring-windows", "a", "b", grouped=True)
     recurring = table(windows.select(F.col("a").bitwiseXOR(F.col("b")).alias("hash")))
     copied = texts.mapInArrow(_windows(firsts, hits, recurring), columns).join(windows, ["a", "b"]).filter("id > first")
     copied = copied.groupBy("id", "version").agg(F.collect_set("start").alias("starts"))

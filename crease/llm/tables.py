@@ -21,17 +21,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_by(df: DataFrame, name: str, *keys: str) -> DataFrame:
+def stored_by(df: DataFrame, name: str, *keys: str, grouped: bool = False) -> DataFrame:
     """As ``stored``, in one bucket a shuffle partition: joins on ``keys`` then move only the other side.
 
+    ``grouped``: df comes from grouping by the keys, so it lies in place already.
     Spark records buckets in its catalog alone, so the table is entered there
     and taken out again once it is read; its files stay.
     """
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{name}-{new_version()}".replace("-", "_")
-    by_key = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
-    by_key.option("path", run_folder(spark, name)).saveAsTable(table)
+    by_key = df if grouped else df.repartition(buckets, *keys)
+    by_key.write.bucketBy(buckets, *keys).option("path", run_folder(spark, name)).saveAsTable(table)
     out = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return out
