@@ -24,14 +24,16 @@ def _piece(size: int):
     return run
 
 
-def bit_table(hashes: DataFrame, n_bits: int) -> bytes:
+def bit_table(hashes: DataFrame, n_bits: int, unique: bool = False) -> bytes:
     """A table of ``n_bits`` bits (a power of two, 8 at least) with those of every ``hash`` set.
 
+    ``unique``: no hash comes often, so they need not be made distinct first.
     Pieces of the table are filled apart, and they alone reach the driver.
     The result is compressed, since a table for few values is nearly empty.
     """
     size = min(PIECE, n_bits)
-    places = hashes.select(F.pmod("hash", F.lit(n_bits).cast("long")).alias("place")).distinct()
+    places = hashes.select(F.pmod("hash", F.lit(n_bits).cast("long")).alias("place"))
+    places = places if unique else places.distinct()
     pieces = places.groupBy(F.floor(F.col("place") / size)).applyInPandas(_piece(size), "piece long, bits binary")
     out = bytearray(n_bits // 8)
     for row in pieces.toLocalIterator():

@@ -72,7 +72,7 @@ class _Words:
         start = np.flatnonzero(self.left >= WINDOW)
         start = start[before[start + WINDOW - BLOCK + 1] > before[start]]
         if recurring is not None:
-            start = start[is_set(recurring, self.block[start] ^ self.block[start + BLOCK])]
+            start = start[is_set(recurring, self.block[start] ^ self.block[start + BLOCK] << np.uint64(1))]
         return start
 
 
@@ -184,11 +184,11 @@ def remove_copied(docs: DataFrame, with_text: bool = True) -> DataFrame:
     docs = docs.withColumn("more", F.xxhash64(F.lit(1), "text")).withColumn("copy", F.xxhash64("id", "version", "more"))
     texts = docs.select("id", "version", "copy", "text")
 
-    def table(hashes: DataFrame):
-        return spark.sparkContext.broadcast(bit_table(hashes, TABLE_BITS))
+    def table(hashes: DataFrame, unique: bool = True):
+        return spark.sparkContext.broadcast(bit_table(hashes, TABLE_BITS, unique))
 
     firsts = table(docs.groupBy("version", "more").agg(F.min("id").alias("id")).select(F.xxhash64("id", "version", "more").alias("hash")))
-    blocks = table(docs.select("copy", "text").mapInArrow(_reference_blocks(firsts), "hash long"))
+    blocks = table(docs.select("copy", "text").mapInArrow(_reference_blocks(firsts), "hash long"), unique=False)
     probes = texts.mapInArrow(_probes(firsts, blocks), "block long, id long")
     shared = probes.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     hits = table(shared.select(F.col("block").alias("hash")))
@@ -196,7 +196,8 @@ def remove_copied(docs: DataFrame, with_text: bool = True) -> DataFrame:
     columns = "a long, b long, id long, version long, start int"
     windows = texts.mapInArrow(_windows(firsts, hits), columns).groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     windows = stored_by(windows.filter("first < last").drop("last"), "recurring-windows", "a", "b", grouped=True)
-    recurring = table(windows.select(F.col("a").bitwiseXOR(F.col("b")).alias("hash")))
+    # Shifted, since windows with two equal halves would all have the same hash.
+    recurring = table(windows.select(F.col("a").bitwiseXOR(F.shiftleft("b", 1)).alias("hash")))
     copied = texts.mapInArrow(_windows(firsts, hits, recurring), columns).join(windows, ["a", "b"]).filter("id > first")
     copied = copied.groupBy("id", "version").agg(F.collect_set("start").alias("starts"))
 
