@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import graph as graph_ops
-from crease.operators import feed_reports, form, learning, merge, quality, ratings, readouts, scorecards, seasons, sketches
+from crease.operators import feed_reports, form, learning, merge, players, quality, ratings, readouts, scorecards, seasons, sketches
 from crease.plans import build, marts
 from crease.plans.models import ModelGraph
 from crease.streaming import context as stream_ctx
@@ -413,6 +413,21 @@ def venue_grounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.venue_grounds(read_matches_raw(spark, data_dir))
 
 
+# ------------------------------------------------------------ player records
+
+def bowling_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.bowling_var(graph(spark, data_dir).context)
+
+
+def fielding_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.fielding_record(graph(spark, data_dir).context)
+
+
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = graph(spark, data_dir)
+    return players.player_directory(g.stg_deliveries, merge.unique_matches(g.stg_matches), read_players(spark, data_dir))
+
+
 # ------------------------------------------------- mart steps before ranking
 
 def bowler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import count_if
+from crease.sources.store import keep
 
-# The chase state as four bounded quantities: runs needed per ball (capped
-# at 6), wickets in hand (0-10), the share of the innings left and the runs
-# still needed (in units of 200 runs).
-CHASE_FEATURES = ["need_per_ball", "wickets_in_hand", "share_left", "runs_needed"]
+# The chase state as four quantities: how hard the chase is (runs needed as a
+# share of runs needed and balls left, 0 to 1), wickets in hand (0-10), the
+# share of the innings left and the runs still needed (in units of 200 runs).
+CHASE_FEATURES = ["difficulty", "wickets_in_hand", "share_left", "runs_needed"]
 
 
 def chase_examples(ctx: DataFrame) -> DataFrame:
@@ -33,11 +34,12 @@ def chase_examples(ctx: DataFrame) -> DataFrame:
         & (F.col("winner") != "NA")
     )
     need = F.coalesce(F.col("runs_required"), F.col("target_runs")).cast("double")
+    open_runs = F.greatest(need, F.lit(0.0))
     left = F.col("balls_remaining").cast("double")
     wickets = F.coalesce(F.col("wickets_fallen"), F.lit(0)).cast("double")
     return rows.select(
         "delivery_id", "season",
-        F.least(need / left, F.lit(6.0)).alias("need_per_ball"),
+        (open_runs / (open_runs + left)).alias("difficulty"),
         F.greatest(F.lit(0.0), F.least(F.lit(10.0), F.lit(10.0) - wickets)).alias("wickets_in_hand"),
         (left / 120.0).alias("share_left"),
         (need / 200.0).alias("runs_needed"),
@@ -47,7 +49,7 @@ def chase_examples(ctx: DataFrame) -> DataFrame:
 
 def chase_win_probability(ctx: DataFrame, output_root: str, last_train_season: int = 2022) -> DataFrame:
     """Train on early seasons, write the model, score later seasons' chase balls."""
-    examples = chase_examples(ctx)
+    examples = keep(chase_examples(ctx), "chase-examples")
     train = examples.filter(F.col("season") <= last_train_season)
     test = examples.filter(F.col("season") > last_train_season)
     # A smooth surface over the state variables: logistic regression
@@ -104,7 +106,7 @@ def innings_at_ten_overs(ctx: DataFrame) -> DataFrame:
 
 def innings_total_forecast(ctx: DataFrame, output_root: str, last_train_season: int = 2022, seed: int = 7) -> DataFrame:
     """Forecast first-innings totals from the state after ten overs."""
-    examples = innings_at_ten_overs(ctx)
+    examples = keep(innings_at_ten_overs(ctx), "innings-examples")
     features = [c for c in FORECAST_FEATURES if c != "season"] + ["season_value"]
     train = examples.filter(F.col("season") <= last_train_season)
     test = examples.filter(F.col("season") > last_train_season)

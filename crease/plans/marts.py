@@ -17,7 +17,7 @@ from crease.functions.rounding import (
     ratio_round_units,
     units_to_double,
 )
-from crease.sources.store import materialize
+from crease.sources.store import keep, materialize
 
 SITUATION = ["match_phase", "wicket_bucket", "inning"]
 
@@ -301,8 +301,12 @@ def _situated(ctx: DataFrame) -> DataFrame:
 
 
 def delivery_runs_above_average(ctx: DataFrame) -> DataFrame:
-    """Per delivery: runs off the bat minus its situation's mean (unrounded)."""
-    rows = _situated(ctx)
+    """Per delivery: runs off the bat minus its situation's mean (unrounded).
+
+    The deliveries are stored first, so that the game state is computed once
+    for the means and the rows.
+    """
+    rows = keep(_situated(ctx).select("delivery_id", "batter", "season", "match_id", *SITUATION, "batsman_runs"), "situated-deliveries")
     base = (
         rows.groupBy(*SITUATION)
         .agg((F.sum("batsman_runs") / F.count(F.lit(1))).alias("avg_runs_per_ball"))

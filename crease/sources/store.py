@@ -231,3 +231,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep(df: DataFrame, name: str, partition_by=()) -> DataFrame:
+    """Write ``df`` as Parquet in a folder of its own and read it back.
+
+    For rows that a job reads more than once: the plan behind them runs once,
+    and each later reader takes only the columns and partitions it needs.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
