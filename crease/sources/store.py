@@ -17,6 +17,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -167,8 +168,6 @@ class KeyedLog:
         self.fs = _FS(spark, self.root)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        from pyspark.sql import functions as F
-
         version = new_version()
         folder = f"{self.root}/batch={batch_id:012d}/v={version}"
         df.select(*df.columns, F.lit(batch_id).cast("long").alias(self.BATCH_COL)).write.mode(
@@ -207,10 +206,22 @@ class KeyedLog:
             return reduce(DataFrame.unionByName, [reader.parquet(p) for p in paths])
         return reader.parquet(*paths)
 
+    def rows_beside(self, batch: DataFrame, before: int = None):
+        """Committed rows in the partitions that ``batch`` touches, without reading the others.
+
+        The log is partitioned by one column of ``batch``, whose values stand
+        for whole ranges of keys, so there are few of them in a batch.
+        """
+        rows = self.rows(before)
+        if rows is None:
+            return None
+        column = self.partition_by[0]
+        touched = [r[0] for r in batch.select(column).distinct().collect()]
+        here = F.col(column).isin([v for v in touched if v is not None])
+        return rows.filter(here | F.col(column).isNull() if None in touched else here)
+
     def current(self, before: int = None):
         """The live table: for each key, the rows of the newest batch that wrote it."""
-        from pyspark.sql import functions as F
-
         rows = self.rows(before)
         if rows is None:
             return None
