@@ -33,9 +33,10 @@ def _lower_names(headers: Column) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e, i: F.array_position(F.transform(entries, lambda x: x["key"]), e["key"]) == i + 1))
 
 
-def _agree(a: Column, b: Column, name: str) -> Column:
-    """True or false when both sides have the validator, else null."""
-    return a[name] == b[name]
+def _same_etag(a: Column, b: Column) -> Column:
+    """Weak comparison, as revalidation uses it: the mark of a weak tag does not count.  Null if a side has none."""
+    opaque = [F.regexp_replace(F.trim(side["etag"]), "^W/", "") for side in (a, b)]
+    return opaque[0] == opaque[1]
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -79,9 +80,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = joined.select(*shared).unionByName(untimed.select(*shared))
     theirs = F.col("found.headers")
     same = F.coalesce(
-        _agree(F.col("headers"), theirs, "etag"),
+        _same_etag(F.col("headers"), theirs),
         F.col("payload_digest") == F.col("found.payload_digest"),
-        _agree(F.col("headers"), theirs, "last-modified"),
+        F.col("headers")["last-modified"] == theirs["last-modified"],
     )
     outcome = (
         F.when(F.col("found").isNull(), "missing").when(same.isNull(), "unverified").when(same, "resolved").otherwise("changed")

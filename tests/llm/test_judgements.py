@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import re
 from collections import Counter
 
@@ -123,11 +124,34 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (6, "revisit", "https://a.example/x?a=1&b=2", at(3), 304, None, None),
         (7, "revisit", None, at(3), 304, None, None),
         (8, "revisit", "https://a.example/x?a=1&b=2", at(4), 304, {}, "d2"),
+        (9, "revisit", "https://a.example/x?a=1&b=2", at(10), 304, {"etag": "W/v2"}, None),
     ]
     schema = "record_id long, kind string, url string, captured_at timestamp, status int, headers map<string,string>, payload_digest string"
     found = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
     assert {i: (r.outcome, r.response_id) for i, r in found.items()} == {
-        3: ("resolved", 1), 4: ("changed", None), 5: ("missing", None), 6: ("unverified", None), 7: ("missing", None), 8: ("resolved", 2),
+        3: ("resolved", 1), 4: ("changed", None), 5: ("missing", None), 6: ("unverified", None), 7: ("missing", None), 8: ("resolved", 2), 9: ("resolved", 2),
     }
     assert found[3].headers == {"etag": "v1", "content-type": "text/html", "age": "7"}
     assert spark.range(1).select(canonical_url(F.lit("HTTP://A.b:80/p/?utm_source=x#y"))).first()[0] == "a.b/p"
+
+
+def test_revisits_equal_a_search_through_all_records(spark):
+    """Invented records: few pages, times that often coincide, weak and strong tags, failed responses."""
+    pick = random.Random(3)
+    rows = [
+        (i, pick.choice(["response", "revisit"]), f"http://a.example/{pick.randrange(25)}", dt.datetime(2024, 1, 1 + pick.randrange(2), pick.randrange(4), pick.choice([0, 30])),
+         pick.choice([200, 200, 404]), {"etag": pick.choice(["a", "W/a", "b"])} if pick.random() < 0.8 else None, None)
+        for i in range(300)
+    ]
+    schema = "record_id long, kind string, url string, captured_at timestamp, status int, headers map<string,string>, payload_digest string"
+    expected = {}
+    for i, kind, url, time, _, headers, _ in rows:
+        if kind == "revisit":
+            earlier = [r for r in rows if r[1] == "response" and r[4] == 200 and r[2] == url and r[3] <= time]
+            last = max(earlier, key=lambda r: (r[3], r[0]), default=None)
+            tags = [h["etag"].removeprefix("W/") for h in (headers, last and last[5]) if h]
+            outcome = "missing" if last is None else "unverified" if len(tags) < 2 else "resolved" if tags[0] == tags[1] else "changed"
+            expected[i] = (outcome, last[0] if outcome == "resolved" else None)
+    assert {o for o, _ in expected.values()} == {"missing", "unverified", "resolved", "changed"}
+    assert {r.record_id: (r.outcome, r.response_id) for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()} == expected
+    assert resolve_revisits(spark.createDataFrame([], schema)).isEmpty()
