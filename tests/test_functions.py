@@ -84,3 +84,12 @@ def test_gate_splits_rows_into_clean_and_quarantined(spark):
     rules = sorted(((r.match_id, r.rule) for r in violations.collect()), key=order)
     assert rules == sorted([(1, "over_range"), (1, "inning_range"), (1, "runs_sum"), (1, "extras_type"),
                             (None, "null_key"), (None, "wicket_flag")], key=order)
+
+
+def test_live_table_of_one_batch_is_read_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="keyed-", dir=os.path.dirname(spark.sparkContext.getConf().get("spark.checkpoint.dir")))
+    log = KeyedLog(spark, root, ["k"])
+    log.write(0, spark.createDataFrame([(1, "a"), (None, "n")], "k long, v string"))
+    current = log.current()
+    assert current.count() == 2
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
