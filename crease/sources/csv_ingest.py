@@ -14,21 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.sources.schemas import DELIVERIES_RAW, MATCHES_RAW
-from crease.sources.store import VersionedTables, new_version
+from crease.sources.store import FileSystem, VersionedTables, new_version
 
 
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under ``path``, grouped by their header line.
 
     Spark takes the columns of all files from the header of the first, so
-    files that order them differently must be read apart.  Finding the
-    headers scans the files once as text; one line a file is gathered.
+    files that order them differently must be read apart.  Only the first line
+    of each file is read for this.
     """
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
-    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [[unquote(f) for f in r["files"]] for r in groups.orderBy("header").collect()]
+    groups: dict[str, list[str]] = {}
+    for file in sorted(unquote(f) for f in spark.read.text(path).inputFiles()):
+        header = FileSystem(spark, file).first_line(file)
+        if header is not None:
+            groups.setdefault(header, []).append(file)
+    return [groups[header] for header in sorted(groups)]
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crease import jobs
 from crease.operators.merge import merge_matches_by_id
 from crease.plans.build import MODEL_NAMES, build_all_models
-from crease.sources.csv_ingest import ingest_raw_csv, read_csv_by_header
+from crease.sources.csv_ingest import files_by_header, ingest_raw_csv, read_csv_by_header
 from crease.sources.raw import read_deliveries_raw, read_matches_raw
 from crease.sources.schemas import MATCHES_RAW
 from crease.sources.store import VersionedTables, shared_root
@@ -144,3 +144,15 @@ def test_stopped_feed_job_resumes_in_its_folder(spark, sf001):
     assert first > 0
     assert jobs.feed_dedupe(spark, sf001, out).count() == first
     assert [f for f in os.listdir(f"{out}/checkpoint/offsets") if f.isdigit()] == read  # nothing was read again
+
+
+def test_headers_are_read_without_a_pass_over_the_files(spark):
+    folder = _fresh(spark, "headers")
+    for name, columns in (("a", ["x", "y"]), ("b", ["y", "x"])):
+        spark.range(9).selectExpr("id x", "id y").select(*columns).coalesce(1).write.option("header", True).option("compression", "gzip").csv(f"{folder}/{name}")
+    spark.sparkContext.setJobGroup("headers", "finding the headers")
+    groups = files_by_header(spark, f"{folder}/*")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(g) for g in groups] == [1, 1] and "/a/" in groups[0][0]
+    assert not started
