@@ -47,6 +47,15 @@ def chase_examples(ctx: DataFrame) -> DataFrame:
     )
 
 
+def chase_states(examples: DataFrame) -> DataFrame:
+    """The examples with equal ones as one row, weighted by their number of ``balls``.
+
+    Training passes over its examples many times; what it reads is so bounded
+    by the states that a chase can be in.
+    """
+    return examples.groupBy(*CHASE_FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("balls"))
+
+
 def chase_win_probability(ctx: DataFrame, output_root: str, last_train_season: int = 2022) -> DataFrame:
     """Train on early seasons, write the model, score later seasons' chase balls."""
     examples = keep(chase_examples(ctx), "chase-examples")
@@ -58,9 +67,9 @@ def chase_win_probability(ctx: DataFrame, output_root: str, last_train_season: i
         VectorAssembler(inputCols=CHASE_FEATURES, outputCol="state"),
         PolynomialExpansion(degree=3, inputCol="state", outputCol="expanded"),
         StandardScaler(inputCol="expanded", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=200),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="balls", regParam=0.001, maxIter=200),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(keep(chase_states(train), "chase-states"))
     model.write().overwrite().save(f"{output_root}/model")
     scored = model.transform(test).select(
         "delivery_id", "season",

@@ -77,3 +77,9 @@ def test_elo_moves_are_zero_sum_and_repeatable(spark, sf001):
     assert abs(total) <= 0.01 * players
     again = ratings.player_rating_elo(g.context, g.stg_matches)
     assert first.exceptAll(again).count() == 0
+
+
+def test_equal_chase_examples_weigh_as_one(spark):
+    row = (0.5, 7.0, 0.25, 0.1)
+    examples = spark.createDataFrame([(*row, 1.0), (*row, 1.0), (*row, 0.0)], ", ".join(f"{c} double" for c in [*learning.CHASE_FEATURES, "label"]))
+    assert {(r.label, r.balls) for r in learning.chase_states(examples).collect()} == {(1.0, 2.0), (0.0, 1.0)}
