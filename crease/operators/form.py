@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import count_if, is_legal_ball
+from crease.functions.fingerprint import fingerprint
 from crease.functions.rounding import ratio_round
 from crease.sources.store import materialize
 
@@ -58,11 +59,14 @@ def net_run_rate(matches: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     league = matches.filter("match_type = 'League' AND method IS NULL").dropna(subset=["result", "team1", "team2", "batting_first_team"]).select(
         "match_id", "season", first.alias("first"), F.when(first == F.col("team1"), F.col("team2")).otherwise(F.col("team1")).alias("second")
     )
-    balls = deliveries_raw.filter("match_id IS NOT NULL AND inning IN (1, 2)").distinct()
+    # Repeats are told by a fingerprint, so only the columns that count are moved.
+    balls = deliveries_raw.filter("match_id IS NOT NULL AND inning IN (1, 2)").select(
+        "match_id", "inning", "total_runs", "is_wicket", is_legal_ball(F.col("extras_type")).alias("legal"), *fingerprint(deliveries_raw.columns)
+    ).repartition("match_id").distinct()
 
     def innings(n: int):
         here = F.col("inning") == n
-        legal = count_if(here & is_legal_ball(F.col("extras_type")))
+        legal = count_if(here & F.col("legal"))
         out = F.coalesce(F.sum(F.when(here, F.col("is_wicket"))), F.lit(0)) >= 10
         return F.coalesce(F.sum(F.when(here, F.col("total_runs"))), F.lit(0)).alias(f"runs{n}"), F.when(out, 120).otherwise(legal).alias(f"balls{n}")
 

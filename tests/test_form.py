@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease import jobs
+from crease.functions.fingerprint import fingerprint
 from crease.operators import form
 from crease.operators.merge import unique_matches
 
@@ -77,3 +78,8 @@ def test_spellings_of_a_ground(spark):
     found = form.venue_grounds(spark.createDataFrame(rows, "id long, venue string"))
     assert sorted(tuple(r) for r in found.collect()) == [
         ("", "", 1, 1), (" HILL PARK , X, Y", "HILL PARK", 1, 3), ("Hill  Park", "Hill  Park", 1, 1), ("Hill Park", "HILL PARK", 2, 3), ("Hill Park, Orston", "HILL PARK", 1, 3)]
+
+
+def test_fingerprint_tells_where_a_null_stands(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("", "a")], "x string, y string")
+    assert rows.select(*fingerprint(["x", "y"])).distinct().count() == 3
