@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import count_if
-from crease.sources.schemas import BALL_FIELDS, BALL_KEY, DELIVERY_FEED
-
-FEED_COLUMNS = [f.name for f in DELIVERY_FEED.fields]
-
-
-def first_messages(feed: DataFrame) -> DataFrame:
-    """One row per ball key: the message with the lowest feed_id."""
-    return feed.groupBy(*BALL_KEY).agg(
-        F.min_by(F.struct(*FEED_COLUMNS), F.col("feed_id")).alias("m")
-    ).select("m.*")
+from crease.functions.fingerprint import fingerprint
+from crease.sources.schemas import BALL_FIELDS, BALL_KEY
+from crease.sources.store import keep
 
 
 def feed_lateness_report(feed: DataFrame, late_seconds: int = 600) -> DataFrame:
@@ -33,33 +26,23 @@ def feed_lateness_report(feed: DataFrame, late_seconds: int = 600) -> DataFrame:
 
 def feed_archive_reconcile(feed: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     """Balls only in the feed, only in the archive, or with different ball fields."""
-    live = first_messages(feed).select(
-        *BALL_KEY, *[F.col(c).alias(f"f_{c}") for c in BALL_FIELDS], F.lit(True).alias("_in_feed")
-    )
-    feed_matches = feed.select("match_id").distinct()
-    archive = (
-        deliveries_raw.filter(
-            F.col("match_id").isNotNull() & F.col("inning").isNotNull()
-            & F.col("over").isNotNull() & F.col("ball").isNotNull()
-        )
-        .join(feed_matches, "match_id", "left_semi")
-        .select(*BALL_KEY, *BALL_FIELDS)
-        .distinct()
-        .select(*BALL_KEY, *[F.col(c).alias(f"a_{c}") for c in BALL_FIELDS], F.lit(True).alias("_in_archive"))
+    # Contents are compared by fingerprint; the rows themselves stay where they are.
+    feed_matches = keep(feed.select("match_id").distinct(), "feed-matches")
+    live = feed.select(*BALL_KEY, *fingerprint(BALL_FIELDS), "feed_id")
+    archive = deliveries_raw.dropna(subset=BALL_KEY).select(
+        *BALL_KEY, *fingerprint(BALL_FIELDS), F.lit(None).cast("long").alias("feed_id")
+    ).join(feed_matches, "match_id", "left_semi")
+    contents = live.unionByName(archive).repartition(*BALL_KEY).groupBy(*BALL_KEY, "print_a", "print_b").agg(
+        F.min("feed_id").alias("feed_id"), F.max(F.col("feed_id").isNull().cast("long")).alias("archived")
     )
-    joined = live.join(archive, BALL_KEY, "full_outer")
-    same = None
-    for c in BALL_FIELDS:
-        eq = F.col(f"f_{c}").eqNullSafe(F.col(f"a_{c}"))
-        same = eq if same is None else same & eq
-    per_key = joined.groupBy(*BALL_KEY).agg(
-        F.max(F.coalesce(F.col("_in_feed"), F.lit(False))).alias("in_feed"),
-        count_if(F.col("_in_archive")).alias("archive_rows"),
-        F.max(F.when(F.col("_in_archive") & F.col("_in_feed"), ~same)).alias("differs"),
+    per_key = contents.groupBy(*BALL_KEY).agg(
+        F.min("feed_id").alias("feed_id"),
+        F.sum("archived").alias("archive_rows"),
+        F.min_by("archived", "feed_id").alias("agreeing"),  # archive rows like the first message: one or none
     )
     status = (
         F.when(F.col("archive_rows") == 0, "feed_only")
-        .when(~F.col("in_feed"), "archive_only")
-        .when(F.col("differs"), "different")
+        .when(F.col("feed_id").isNull(), "archive_only")
+        .when(F.col("archive_rows") > F.col("agreeing"), "different")
     )
     return per_key.select(*BALL_KEY, status.alias("status"), "archive_rows").filter(F.col("status").isNotNull())
