@@ -207,15 +207,18 @@ def chase_outcome_by_target_band(matches: DataFrame, band: int = 20) -> DataFram
     )
 
 
-def bowler_spells(ctx: DataFrame, max_gap: int = 2) -> DataFrame:
+def bowler_spells(deliveries: DataFrame, matches: DataFrame, max_gap: int = 2) -> DataFrame:
     """Each bowler's spells within an innings and their economy.
 
     A spell is a run of the bowler's overs in which each over comes at most
     ``max_gap`` overs after the previous one (bowlers alternate ends, so an
-    unbroken spell bowls every second over).  Overs are aggregated first;
-    the spell windows then run over at most a handful of rows per bowler.
+    unbroken spell bowls every second over).  Overs are aggregated first,
+    where the deliveries are read; the spell windows then run over at most a
+    handful of rows per bowler.  A spell counts once for each row of its
+    match, as the match's deliveries do.
     """
-    overs = ctx.filter(
+    copies = matches.groupBy("match_id").agg(F.count(F.lit(1)).alias("copies"))
+    overs = deliveries.filter(
         F.col("match_id").isNotNull() & F.col("inning").isNotNull()
         & F.col("bowler").isNotNull() & F.col("over_num").isNotNull()
     ).groupBy("match_id", "inning", "bowler", "over_num").agg(
@@ -239,9 +242,10 @@ def bowler_spells(ctx: DataFrame, max_gap: int = 2) -> DataFrame:
         F.sum("runs").alias("runs_conceded"),
         F.sum("wickets").alias("wickets"),
     )
-    return agg.select(
-        "match_id", "inning", "bowler", "spell", "first_over", "last_over", "overs", "balls",
-        "runs_conceded", "wickets",
+    times = F.coalesce("copies", F.lit(1))
+    return agg.join(copies, "match_id", "left").select(
+        "match_id", "inning", "bowler", "spell", "first_over", "last_over", "overs",
+        *[(F.col(c) * times).alias(c) for c in ("balls", "runs_conceded", "wickets")],
         ratio_round(F.col("runs_conceded") * 6, F.col("legal_balls"), 2).alias("economy"),
     )
 

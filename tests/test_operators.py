@@ -4,6 +4,7 @@ import pytest
 
 from crease import jobs
 from crease.operators import reference_sql as ref
+from crease.operators import seasons
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -48,3 +49,11 @@ CASES = [
 def test_query_matches_reference_on_odd_rows(spark, odd_dir, name, sql):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, duck(odd_dir), sql)
+
+
+def test_spells_count_once_for_each_row_of_their_match(spark):
+    balls = [(1, 1, "B", over, None, 2, 0) for over in (1, 3, 9)] + [(2, 1, "B", 1, "wides", 1, 0)]
+    deliveries = spark.createDataFrame(balls, "match_id long, inning long, bowler string, over_num long, extras_type string, total_runs long, is_wicket long")
+    matches = spark.createDataFrame([(1,), (1,)], "match_id long")
+    found = seasons.bowler_spells(deliveries, matches).select("match_id", "spell", "overs", "balls", "runs_conceded", "economy")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 2, 4, 8, 12.0), (1, 2, 1, 2, 4, 12.0), (2, 1, 1, 1, 1, None)]
