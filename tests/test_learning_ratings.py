@@ -83,3 +83,14 @@ def test_equal_chase_examples_weigh_as_one(spark):
     row = (0.5, 7.0, 0.25, 0.1)
     examples = spark.createDataFrame([(*row, 1.0), (*row, 1.0), (*row, 0.0)], ", ".join(f"{c} double" for c in [*learning.CHASE_FEATURES, "label"]))
     assert {(r.label, r.balls) for r in learning.chase_states(examples).collect()} == {(1.0, 2.0), (0.0, 1.0)}
+
+
+def test_pairs_of_a_batter_lie_together(spark):
+    balls = [(f"bat{i % 12}", f"bowl{i % 35}", "middle", 0, 1, i % 7) for i in range(840)]  # made up for the test
+    ctx = spark.createDataFrame(balls, "batter string, bowler string, match_phase string, wicket_bucket long, inning long, batsman_runs long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = ratings.pair_residuals(ctx).select("batter", F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(places) == 12 and len({r.place for r in places}) > 1

@@ -39,3 +39,9 @@ def test_innings_summary_is_one_aggregate_over_the_scan(spark, sf001):
     plan = _plan(jobs.innings_summary(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in plan
+
+
+def test_rows_are_not_moved_with_attributes_nobody_reads(spark, sf001):
+    used = jobs.graph(spark, sf001).context.filter("match_id IS NOT NULL").select("batter", "wicket_bucket")
+    sort = [line for line in _plan(used).splitlines() if "Sort [match_id" in line][0]
+    assert "over_num" in sort and "venue" not in sort and "is_dot_ball" not in sort
