@@ -105,6 +105,17 @@ def _survivor_hashes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"hash": _hashes(_seeds(part["lang"]), data.T).view(np.int64)})
 
 
+def by_source(docs: DataFrame) -> DataFrame:
+    """``docs`` stored so that a task reads texts of one source, or of a few small ones.
+
+    Such texts share most of their terms, so a task counts far fewer pairs of
+    term and source than in a mixture of all sources.  A large source is cut
+    into several parts by the place of its rows, which also spreads copies.
+    """
+    placed = docs.withColumn("place", F.monotonically_increasing_id())
+    return stored(placed.repartitionByRange("lang", "source", "place").drop("place"), "texts-by-source")
+
+
 def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
     """lang, term, n (occurrences) and ``held`` (source and n) of the terms that at least ``least`` documents of the language hold."""
     spark = docs.sparkSession
@@ -190,6 +201,7 @@ def source_divergence(docs: DataFrame, least: int = 3, top: int = 200) -> DataFr
     """
     ship_package(docs.sparkSession)
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
+    docs = by_source(docs)
     terms = kept_terms(docs, least)
     languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("all_total"))
     uses = terms.select("lang", "term", F.col("n").alias("all_n"), F.inline("held"))

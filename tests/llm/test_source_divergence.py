@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from crease.llm import source_divergence as module
-from crease.llm.source_divergence import SCALE, source_divergence
+from crease.llm.source_divergence import SCALE, by_source, source_divergence
 
 
 def _expected(rows, least, top):
@@ -58,3 +60,18 @@ def test_crowded_survivor_table_changes_nothing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_tasks_read_few_sources_and_share_large_ones(spark):
+    # A mixture of 20 sources, the first with half of all rows, which are copies of one text.
+    source = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 38).cast("string")
+    docs = spark.range(0, 8000, 1, 4).select(F.lit("made up").alias("text"), F.lit("en").alias("lang"), source.alias("source"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one part
+    try:
+        rows = by_source(docs).withColumn("file", F.input_file_name())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = rows.groupBy("file").agg(F.count("*").alias("rows"), F.count_distinct("source").alias("sources")).collect()
+    assert sum(f.rows for f in files) == 8000
+    assert len(files) > 4 and max(f.rows for f in files) < 2000
+    assert sum(f.sources for f in files) <= 20 + len(files)
