@@ -17,12 +17,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.tokenizer_files import MAX_CACHED, send_file
+from crease.llm.tokenizer_files import send_file
 from crease.session import ship_package
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TWO_SPACES = regex.compile(r"\s\s")
 CUTS = regex.compile(r"(?<=\S)(?= \S)")
+DEEP = 200  # bytes of a word
+MAX_CACHED = 600_000  # words, some 120 MB
+AT_ONCE = 2000  # texts
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,8 +66,7 @@ class TrieBpe:
         for token in self.vocab:
             self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
         self.fits: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, str] = {}
-        self.fields: dict[str, str] = {}
+        self.known = {t: str(i) for t, i in self.special.items()}  # decimal ids, joined by commas, of pre-tokens and fields
 
     def _stay_apart(self, a: int, b: int, until: float = inf) -> bool:
         """Whether no merge crosses from token a to token b while both are put together.
@@ -90,34 +92,50 @@ class TrieBpe:
         """The encoding of each word of a sorted list, in depth-first order of their trie.
 
         ``last[n]`` is the last token of the current path's first n bytes, and
-        ``came[n]`` the length of the path before that token.
+        ``came[n]`` the length of the path before that token.  They are worked
+        out when a word first needs them, and kept for the words that follow.
         """
         vocab, fits, reach = self.vocab, self.fits, self.reach
-        last, came, path = [-1], [0], b""
+        last: list[int | None] = [-1]
+        came, path, word = [0], b"", b""
+
+        def find(end: int) -> int:
+            start = end - reach.get(word[end - 3 if end > 3 else 0 : end], 2)
+            for start in range(start if start > 0 else 0, end):
+                token = vocab.get(word[start:end])
+                if token is None:
+                    continue
+                if start:
+                    before = last[start]
+                    if before is None:
+                        before = find(start)
+                    pair = (before, token)
+                    ok = fits.get(pair)
+                    if ok is None:
+                        ok = fits[pair] = self._stay_apart(*pair)
+                    if not ok:
+                        continue
+                last[end] = token
+                came[end] = start
+                return token
+            raise ValueError("the vocabulary lacks a byte")
+
         for word in words:
             shared = 0
             for x, y in zip(path, word):
                 if x != y:
                     break
                 shared += 1
-            del last[shared + 1 :], came[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - reach.get(word[max(0, end - 3) : end], 2)), end):
-                    token = vocab.get(word[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        pair = (last[start], token)
-                        ok = fits.get(pair)
-                        if ok is None:
-                            ok = fits[pair] = self._stay_apart(*pair)
-                        if not ok:
-                            continue
-                    last.append(token)
-                    came.append(start)
-                    break
+            size = len(word)
+            last[shared + 1 :] = [None] * (size - shared)
+            came[shared + 1 :] = [0] * (size - shared)
+            if size > DEEP:  # from the front, so that no search goes deep
+                for end in range(shared + 1, size):
+                    find(end)
+            if last[size] is None:
+                find(size)
             path = word
-            out, at = [], len(word)
+            out, at = [], size
             while at:
                 out.append(last[at])
                 at = came[at]
@@ -134,25 +152,26 @@ class TrieBpe:
         return PIECES.findall(field)
 
     def _learn(self, fields: set[str]) -> None:
-        """Add the encodings of new text fields, as decimal ids joined by commas."""
-        if len(self.fields) + len(self.pieces) > MAX_CACHED:
-            self.fields.clear()
-            self.pieces.clear()
+        """Add the encodings of new text fields."""
+        if len(self.known) > MAX_CACHED:  # words that are frequent come again here
+            self.known = {f: self.known[f] for f in fields.union(self.special) if f in self.known}
         if len(self.fits) > MAX_CACHED:
             self.fits.clear()
-        cut = {f: self._pieces(f) for f in fields if f not in self.fields}
-        new = {p.encode(): p for p in set().union(*cut.values()) if p not in self.pieces}
+        known = self.known
+        cut = {f: self._pieces(f) for f in fields.difference(known)}
+        new = {p.encode(): p for p in set().union(*cut.values()).difference(known)}
         words = sorted(new)
         for word, ids in zip(words, self.walk(words), strict=True):
-            self.pieces[new[word]] = ",".join(map(str, ids))
+            known[new[word]] = ",".join(map(str, ids))
         for field, pieces in cut.items():
-            self.fields[field] = ",".join([self.pieces[p] for p in pieces])
+            if len(pieces) > 1:
+                known[field] = ",".join([known[p] for p in pieces])
 
     def _split(self, text: str) -> list[str]:
-        """Cut the text where a token must start: before a single space between other characters."""
+        """Cut the text where a token must start: at a single space or line break between other characters."""
         if TWO_SPACES.search(text):
             return CUTS.split(text)
-        return [f for f in text.replace(" ", "\0 ").split("\0") if f] if "\0" not in text else [text]
+        return [f for f in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if f] if "\0" not in text else [text]
 
     def encode(self, texts: list[str]) -> list[str]:
         """Each text's ids in decimal, joined by commas."""
@@ -163,9 +182,8 @@ class TrieBpe:
                 parts.append([x for f in found if f for x in ([f] if f in self.special else self._split(f))])
             else:
                 parts.append(self._split(text))
-        self._learn(set().union(*parts).difference(self.special))
-        known = self.fields | {s: str(i) for s, i in self.special.items()} if any(s in t for t in texts for s in self.special) else self.fields
-        return [",".join(map(known.__getitem__, p)) if text else "" for text, p in zip(texts, parts, strict=True)]
+        self._learn(set().union(*parts))
+        return [",".join(map(self.known.__getitem__, p)) if text else "" for text, p in zip(texts, parts, strict=True)]
 
     def decode(self, ids: str) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.split(","))).decode("utf-8", "replace") if ids else ""
@@ -192,13 +210,15 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, texts: bool = True) -> D
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = trie_bpe(source.value)
         for batch in batches:
-            ids = bpe.encode(batch["text"].tolist())
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_tokens": [x.count(",") + 1 if x else 0 for x in ids],
-                "ids": [digest(x) for x in ids],
-                "decoded": [digest(bpe.decode(x)) for x in ids],
-            })
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch.iloc[at : at + AT_ONCE]
+                ids = bpe.encode(some["text"].tolist())
+                yield pd.DataFrame({
+                    "doc_id": some["doc_id"],
+                    "n_tokens": [x.count(",") + 1 if x else 0 for x in ids],
+                    "ids": [digest(x) for x in ids],
+                    "decoded": [digest(bpe.decode(x)) for x in ids],
+                })
 
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return rows.mapInPandas(run, "doc_id long, n_tokens long, ids string, decoded string")

@@ -5,7 +5,8 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from crease.llm.bpe_trie import encode_and_decode
+from crease.llm import bpe_trie
+from crease.llm.bpe_trie import TrieBpe, encode_and_decode
 from crease.llm.packing import Limits, pack, pack_documents
 from crease.llm.tokenizer_files import tokenizer_file
 
@@ -22,6 +23,27 @@ def test_trie_encoding_equals_library_and_round_trips(table, odd_rows):
         assert found[i].decoded == (text or "")
 
 
+def test_long_words_and_line_breaks_equal_library():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["a" * 5000, "ab" * 90 + " " + "ab" * 900, "one.\nTwo\nthree", "\nfour ", "five\n six", "\n", " ", "seven\n\neight nine"]
+    with open(path, encoding="utf-8") as f:
+        found = TrieBpe(f.read()).encode(texts)
+    assert found == [",".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        bpe = TrieBpe(f.read())
+    walked = []
+    walk = bpe.walk
+    monkeypatch.setattr(bpe, "walk", lambda words: walked.extend(words) or walk(words))
+    monkeypatch.setattr(bpe_trie, "MAX_CACHED", 3)
+    bpe.encode(["one two three four"])
+    bpe.encode(["one two\none five"])  # beyond the limit, words in use stay
+    assert sorted(walked) == sorted([b"one", b" two", b" three", b" four", b"\n", b" five"])
+
+
 def test_packed_pieces_rebuild_every_document(table, odd_rows):
     rows = [(100 + i, t) for i, t in enumerate(TEXTS)] + odd_rows
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
